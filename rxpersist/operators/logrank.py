@@ -55,13 +55,14 @@ def logrank_expected(events: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     observed and expected agree.  ``n`` is the stratum size.
     """
     group = list(group)
-    grid = _grid(events, group)
-    oe = grid.groupBy(*group, "strata").agg(
+    events, keys = _one_analysis(events, group)
+    grid = _grid(events, keys)
+    oe = grid.groupBy(*keys, "strata").agg(
         F.sum("d_g").alias("observed"),
         F.sum(F.col("d") * F.col("n_g") / F.col("n")).alias("expected"))
-    sizes = events.groupBy(*group, "strata").agg(
+    sizes = events.groupBy(*keys, "strata").agg(
         F.sum(F.col("n_event") + F.col("n_censor")).cast("long").alias("n"))
-    return (sizes.join(oe, on=[*group, "strata"], how="left")
+    return (sizes.join(oe, on=[*keys, "strata"], how="left")
             .select(*group, "strata", "n",
                     F.coalesce(F.col("observed"), F.lit(0.0)).alias("observed"),
                     F.coalesce(F.col("expected"), F.lit(0.0)).alias("expected")))

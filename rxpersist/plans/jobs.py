@@ -17,8 +17,12 @@ from pyspark.sql import functions as F
 from rxpersist.operators import cohort as co
 from rxpersist.operators import episodes as ep
 from rxpersist.operators import fills as fl
+from rxpersist.operators import ingest as ig
 from rxpersist.operators import logrank as lr
+from rxpersist.operators import monitoring as mo
+from rxpersist.operators import registry as rg
 from rxpersist.operators import survival as sv
+from rxpersist.operators import synth as sy
 from rxpersist.plans import analyses as an
 from rxpersist.plans import settings as st
 from rxpersist.sources.tables import read_table
@@ -349,3 +353,105 @@ def cohort_preview(spark: SparkSession, data_dir: str, n: int = 6) -> DataFrame:
     """The first six cohort rows by start date, person and drug."""
     return _cohort(spark, data_dir).orderBy("start_date", "person_id", "drug").limit(n).select(
         "person_id", "drug", "start_date", "end_date", "censor_date", "disc", "time_months")
+
+
+# -- monitoring -----------------------------------------------------------
+
+def dispensing_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows failing each data check in the raw dispensings."""
+    return mo.quality_report(read_table(spark, data_dir, "dispensings"),
+                             read_table(spark, data_dir, "patients"),
+                             read_table(spark, data_dir, "pharmacies"))
+
+
+def fill_rate_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed mean fills per person by drug, sex and age group."""
+    return mo.fill_rate_estimates(current_fills(spark, data_dir), demographics(spark, data_dir))
+
+
+def ddd_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
+    """DDDs and tablets per drug, year and region."""
+    return mo.ddd_consumption(current_fills(spark, data_dir), read_table(spark, data_dir, "patients"))
+
+
+def pharmacy_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly volume per pharmacy with its share of the month's fills."""
+    return mo.pharmacy_volume(current_fills(spark, data_dir), read_table(spark, data_dir, "pharmacies"))
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reporting delay distribution per arrival month."""
+    return mo.late_arrivals(read_table(spark, data_dir, "dispensings"))
+
+
+def approx_distinct_patients_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct persons per drug and month."""
+    return mo.approx_distinct_persons_monthly(current_fills(spark, data_dir))
+
+
+# -- ingest ---------------------------------------------------------------
+
+def ingest_extract_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed fills parsed from raw extract lines."""
+    return ig.parse_extract_lines(read_table(spark, data_dir, "extract_lines"))
+
+
+def extract_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-file load counts of the extract lines."""
+    return ig.extract_file_summary(read_table(spark, data_dir, "extract_lines"))
+
+
+# -- registry -------------------------------------------------------------
+
+def patient_registry_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registry after applying the whole change feed."""
+    return rg.apply_changes(read_table(spark, data_dir, "patients"),
+                            read_table(spark, data_dir, "patient_updates"))
+
+
+SNAPSHOT_AS_OF = dt.datetime(2025, 4, 1, tzinfo=dt.timezone.utc)
+
+
+def patient_snapshot_as_of(spark: SparkSession, data_dir: str, as_of=SNAPSHOT_AS_OF) -> DataFrame:
+    """Registry as of an instant (default 2025-04-01 00:00 UTC)."""
+    return rg.apply_changes(read_table(spark, data_dir, "patients"),
+                            read_table(spark, data_dir, "patient_updates"), as_of=as_of)
+
+
+# -- synthetic data -------------------------------------------------------
+
+def _synth_ids(spark, data_dir):
+    return sy.person_ids(read_table(spark, data_dir, "customer"), "c_custkey")
+
+
+def synth_persons(spark: SparkSession, data_dir: str, seed: int = 123) -> DataFrame:
+    """One synthetic person per customer."""
+    return sy.synth_persons(_synth_ids(spark, data_dir), seed)
+
+
+def rate_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected fill rate per registered person and drug."""
+    return sy.rate_lookup(demographics(spark, data_dir)).select("person_id", "drug", "rate")
+
+
+def synth_fill_counts(spark: SparkSession, data_dir: str, seed: int = 123) -> DataFrame:
+    """Drawn fill counts per synthetic person and drug."""
+    persons = sy.synth_persons(_synth_ids(spark, data_dir), seed)
+    return sy.synth_fill_counts(persons, seed).select("person_id", "drug", "rate", "n_fills")
+
+
+def synth_dispensings(spark: SparkSession, data_dir: str, seed: int = 123) -> DataFrame:
+    """Synthetic dispensings for the synthetic persons."""
+    return sy.synth_dispensings(sy.synth_persons(_synth_ids(spark, data_dir), seed), seed)
+
+
+def synth_study_data(spark: SparkSession, data_dir: str, seed: int = 123, out_dir: str | None = None) -> DataFrame:
+    """Persons and dispensings in one job; both written when ``out_dir`` is given."""
+    persons = sy.synth_persons(_synth_ids(spark, data_dir), seed)
+    fills = sy.synth_dispensings(persons, seed)
+    if out_dir:
+        from rxpersist.sources.store import write_table
+        write_table(persons, f"{out_dir.rstrip('/')}/persons")
+        write_table(fills, f"{out_dir.rstrip('/')}/dispensings")
+        fills = spark.read.parquet(f"{out_dir.rstrip('/')}/dispensings")
+    return fills
