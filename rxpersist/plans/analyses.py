@@ -115,10 +115,16 @@ def run_settings(fills: DataFrame, demographics: DataFrame, settings: DataFrame,
     return Analysis(events)
 
 
-def single_settings(spark: SparkSession, grace_days, window_from, window_to, group_by: str) -> DataFrame:
-    grace_days = ep.validate_grace(grace_days)
+def validate_grouping(group_by) -> str:
+    """A grouping is one of none, sex, age_group."""
     if group_by not in GROUPINGS:
         raise ValueError(f"group_by must be one of {GROUPINGS}, got {group_by!r}")
+    return group_by
+
+
+def single_settings(spark: SparkSession, grace_days, window_from, window_to, group_by: str) -> DataFrame:
+    grace_days = ep.validate_grace(grace_days)
+    validate_grouping(group_by)
     lo = as_date(window_from)
     hi = None if window_to is None else as_date(window_to)
     return settings_frame(spark, [(0, grace_days, lo, hi, group_by)])
@@ -140,6 +146,25 @@ def persistence_explorer(fills: DataFrame, demographics: DataFrame, grace_days:
     return run_settings(fills, demographics, settings)
 
 
+def cohort_event_tables(cohort: DataFrame, groupings: Sequence[str] = GROUPINGS) -> DataFrame:
+    """Event tables of several groupings of one cohort, in one aggregation.
+
+    Each cohort row is labelled once per grouping (``scenario_id`` is the
+    grouping's position in ``groupings``) and the labelled rows are counted
+    per grouping, stratum and time; rows with a NULL label leave only that
+    grouping's fit.  The partial aggregation runs before the shuffle, so
+    three groupings cost one pass over the cohort.
+    """
+    for g in groupings:
+        validate_grouping(g)
+    drug, sex, age = F.col("drug"), F.col("sex"), F.col("age_group")
+    labels = F.array(*[
+        F.struct(F.lit(i).cast("long").alias("scenario_id"), strata_label(g, drug, sex, age).alias("strata"))
+        for i, g in enumerate(groupings)])
+    labelled = cohort.select(F.inline(labels), "time_months", "disc")
+    return sv.event_table(labelled, CURVE_KEY, time="time_months", event="disc")
+
+
 def report_settings(spark: SparkSession, grace_days: int = 90, window_from=co.STUDY_START) -> DataFrame:
     grace_days = ep.validate_grace(grace_days)
     rows = [(i, grace_days, as_date(window_from), None, g) for i, g in enumerate(GROUPINGS)]

@@ -5,6 +5,11 @@ what it needs with declared schemas, runs the library's operators and returns
 a DataFrame; nothing is collected to the driver.  Defaults are the study's:
 grace 90 days for the batch steps, 2 tablets a day, starts from 2020-01-01,
 study end 2024-12-31.
+
+Jobs that produce tables for later use (fills, cohorts, curves, risk
+tables, tests, quarantines, registries) write them under ``out_dir``; when it
+is not given, a fresh folder under the session's shared checkpoint folder
+(``spark.checkpoint.dir``) is used.  Such a job returns the table it wrote.
 """
 
 from __future__ import annotations
@@ -24,7 +29,10 @@ from rxpersist.operators import registry as rg
 from rxpersist.operators import survival as sv
 from rxpersist.operators import synth as sy
 from rxpersist.plans import analyses as an
+from rxpersist.plans import loads as ld
 from rxpersist.plans import settings as st
+from rxpersist.session import scratch_path
+from rxpersist.sources import store
 from rxpersist.sources.tables import read_table
 
 CURVE_OUT = ["strata", *sv.CURVE_COLUMNS]
@@ -32,6 +40,11 @@ CURVE_OUT = ["strata", *sv.CURVE_COLUMNS]
 
 # -- inputs ---------------------------------------------------------------
 
+def _root(spark: SparkSession, name: str, out_dir: str | None) -> str:
+    """Where a job writes its tables: ``out_dir``, else a fresh shared folder."""
+    return out_dir.rstrip("/") if out_dir else scratch_path(spark, name)
+
+
 def current_fills(spark: SparkSession, data_dir: str) -> DataFrame:
     return fl.current_fills(read_table(spark, data_dir, "dispensings"))
 
@@ -73,9 +86,16 @@ def _curve(spark, data_dir, group_by="none") -> DataFrame:
 
 # -- cleaning -------------------------------------------------------------
 
-def dispensing_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current fills: latest version per dispensing_id, invalid fills removed."""
-    return current_fills(spark, data_dir)
+def dispensing_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Current fills: latest version per dispensing_id, invalid fills quarantined.
+
+    The load is upserted by ``dispensing_id`` into the stored versions table
+    at ``out_dir``: partition ``status=current`` holds the fills and
+    ``status=quarantine`` the excluded versions with their reason.
+    """
+    root = _root(spark, "dispensings", out_dir)
+    versions = ld.merge_dispensings(read_table(spark, data_dir, "dispensings"), root)
+    return ld.stored_fills(versions)
 
 
 def normalize_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,9 +180,11 @@ def strata(spark: SparkSession, data_dir: str, group_by: str = "none") -> DataFr
         "person_id", "drug", "strata", "time_months", "disc")
 
 
-def cohort_by_grace(spark: SparkSession, data_dir: str, grace_days: int = 90) -> DataFrame:
-    """The analysis cohort at grace 90 from 2020-01-01."""
-    return _cohort(spark, data_dir, grace_days)
+def cohort_by_grace(spark: SparkSession, data_dir: str, grace_days: int = 90,
+                    out_dir: str | None = None) -> DataFrame:
+    """The analysis cohort at grace 90 from 2020-01-01, written as a table."""
+    root = _root(spark, "cohort", out_dir)
+    return store.publish(_cohort(spark, data_dir, grace_days), f"{root}/cohort")
 
 
 def episode_counts_by_grace(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -261,50 +283,97 @@ def approx_followup_quantiles(spark: SparkSession, data_dir: str, group_by: str
 
 # -- analyses -------------------------------------------------------------
 
-def persistence_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Curves by drug, drug x sex and drug x age group at grace 90."""
-    analysis = an.persistence_report(current_fills(spark, data_dir), demographics(spark, data_dir))
-    return an.grouping_names(analysis.curves()).select("grouping", *CURVE_OUT)
-
-
-def persistence_by_grace(spark: SparkSession, data_dir: str, grace_days: int = 30) -> DataFrame:
-    """Curves by drug for one grace period (default 30)."""
+def _outputs(analysis: an.Analysis, root: str, names=("curves", "risk_tables", "tests"),
+             shape=None, partition_by: list[str] | None = None) -> dict[str, DataFrame]:
+    """Write an analysis's event table, then the requested outputs, and return them.
+
+    The event table is stored first -- it is small (per setting, curve and
+    distinct time) -- so curves, risk tables and tests read it instead of
+    recomputing the cohort.
+    """
+    stored = an.Analysis(store.publish(analysis.events, f"{root}/events"))
+    shape = shape or (lambda df: df)
+    build = {"curves": stored.curves, "risk_tables": stored.risk_tables, "tests": stored.tests}
+    return {name: store.publish(shape(build[name]()), f"{root}/{name}", partition_by) for name in names}
+
+
+def persistence_report(spark: SparkSession, data_dir: str, grace_days: int = 90,
+                       out_dir: str | None = None) -> DataFrame:
+    """Curves by drug, drug x sex and drug x age group at grace 90.
+
+    One cohort is built and written; its three groupings are counted in one
+    pass.  Curves, risk tables and log-rank tests are written per grouping.
+    """
+    grace_days = ep.validate_grace(grace_days)
+    root = _root(spark, "persistence-report", out_dir)
+    cohort = store.publish(_cohort(spark, data_dir, grace_days), f"{root}/cohort")
+    analysis = an.Analysis(an.cohort_event_tables(cohort))
+    out = _outputs(analysis, root, shape=an.grouping_names, partition_by=["grouping"])
+    return out["curves"].select("grouping", *CURVE_OUT)
+
+
+def persistence_by_grace(spark: SparkSession, data_dir: str, grace_days: int = 30,
+                         out_dir: str | None = None) -> DataFrame:
+    """Curves by drug for one grace period (default 30), written as a table."""
+    grace_days = ep.validate_grace(grace_days)
     analysis = an.persistence_by_grace(current_fills(spark, data_dir), demographics(spark, data_dir), grace_days)
-    return analysis.curves().select(*CURVE_OUT)
+    out = _outputs(analysis, _root(spark, "persistence-by-grace", out_dir), names=("curves",))
+    return out["curves"].select(*CURVE_OUT)
 
 
 def persistence_explorer(spark: SparkSession, data_dir: str, grace_days: int = 30,
-                         years=(2020, 2024), group_by: str = "none") -> DataFrame:
-    """Curves for a grace period, start-year range and grouping."""
+                         years=(2020, 2024), group_by: str = "none",
+                         out_dir: str | None = None) -> DataFrame:
+    """Curves for a grace period, start-year range and grouping; risk table and test written too."""
+    grace_days = ep.validate_grace(grace_days)
+    co.validate_years(*years)
+    an.validate_grouping(group_by)
     analysis = an.persistence_explorer(current_fills(spark, data_dir), demographics(spark, data_dir),
                                        grace_days, years, group_by)
-    return analysis.curves().select(*CURVE_OUT)
+    out = _outputs(analysis, _root(spark, "persistence-explorer", out_dir))
+    return out["curves"].select(*CURVE_OUT)
 
 
-def _sweep(spark, data_dir) -> an.Analysis:
-    validated = st.validate_scenarios(read_table(spark, data_dir, "scenarios"))
+def run_sweep(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> dict[str, DataFrame]:
+    """The whole sensitivity sweep: every valid scenario in one plan.
+
+    Invalid scenarios are quarantined with their reason.  Curves are written
+    partitioned by ``scenario_id``; risk tables and tests per scenario.
+    Returns the written tables by name.
+    """
+    root = _root(spark, "persistence-sweep", out_dir)
+    validated = _validated_scenarios(spark, data_dir, root)
     settings = st.scenario_settings(validated)
-    return an.run_settings(current_fills(spark, data_dir), demographics(spark, data_dir), settings)
+    analysis = an.run_settings(current_fills(spark, data_dir), demographics(spark, data_dir), settings)
+    return _outputs(analysis, root, partition_by=["scenario_id"])
 
 
-def persistence_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def persistence_sweep(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Curves for every valid scenario in one job."""
-    return _sweep(spark, data_dir).curves().select("scenario_id", *CURVE_OUT)
+    return run_sweep(spark, data_dir, out_dir)["curves"].select("scenario_id", *CURVE_OUT)
 
 
-def sweep_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+def sweep_tests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Log-rank test and p-value for every valid scenario."""
-    return _sweep(spark, data_dir).tests().select("scenario_id", "chisq", "df", "p_value", "p_label")
+    tests = run_sweep(spark, data_dir, out_dir)["tests"]
+    return tests.select("scenario_id", "chisq", "df", "p_value", "p_label")
 
 
-def sweep_risk_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def sweep_risk_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Risk tables for every valid scenario."""
-    return _sweep(spark, data_dir).risk_tables().select("scenario_id", "strata", "time", "n_risk")
+    return run_sweep(spark, data_dir, out_dir)["risk_tables"].select("scenario_id", "strata", "time", "n_risk")
+
 
+def _validated_scenarios(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    validated = store.publish(st.validate_scenarios(read_table(spark, data_dir, "scenarios")),
+                              f"{root}/scenarios")
+    store.write_table(validated.where(~F.col("valid")), f"{root}/scenario_quarantine")
+    return validated
 
-def scenario_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every scenario with its validity and first failing check."""
-    return st.validate_scenarios(read_table(spark, data_dir, "scenarios"))
+
+def scenario_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every scenario with its validity and first failing check; invalid ones quarantined."""
+    return _validated_scenarios(spark, data_dir, _root(spark, "scenario-validation", out_dir))
 
 
 def grace_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -391,9 +460,10 @@ def approx_distinct_patients_monthly(spark: SparkSession, data_dir: str) -> Data
 
 # -- ingest ---------------------------------------------------------------
 
-def ingest_extract_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed fills parsed from raw extract lines."""
-    return ig.parse_extract_lines(read_table(spark, data_dir, "extract_lines"))
+def ingest_extract_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed fills parsed from raw extract lines; malformed lines quarantined with a reason."""
+    root = _root(spark, "extract-load", out_dir)
+    return ld.load_extract_lines(read_table(spark, data_dir, "extract_lines"), root)
 
 
 def extract_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -403,10 +473,11 @@ def extract_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- registry -------------------------------------------------------------
 
-def patient_registry_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Registry after applying the whole change feed."""
-    return rg.apply_changes(read_table(spark, data_dir, "patients"),
-                            read_table(spark, data_dir, "patient_updates"))
+def patient_registry_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Registry after applying the whole change feed, merged into the stored registry."""
+    root = _root(spark, "registry", out_dir)
+    return ld.merge_registry(read_table(spark, data_dir, "patients"),
+                             read_table(spark, data_dir, "patient_updates"), root)
 
 
 SNAPSHOT_AS_OF = dt.datetime(2025, 4, 1, tzinfo=dt.timezone.utc)
@@ -446,12 +517,11 @@ def synth_dispensings(spark: SparkSession, data_dir: str, seed: int = 123) -> Da
 
 
 def synth_study_data(spark: SparkSession, data_dir: str, seed: int = 123, out_dir: str | None = None) -> DataFrame:
-    """Persons and dispensings in one job; both written when ``out_dir`` is given."""
-    persons = sy.synth_persons(_synth_ids(spark, data_dir), seed)
-    fills = sy.synth_dispensings(persons, seed)
-    if out_dir:
-        from rxpersist.sources.store import write_table
-        write_table(persons, f"{out_dir.rstrip('/')}/persons")
-        write_table(fills, f"{out_dir.rstrip('/')}/dispensings")
-        fills = spark.read.parquet(f"{out_dir.rstrip('/')}/dispensings")
-    return fills
+    """Persons and their dispensings in one job; both tables written, dispensings returned.
+
+    The persons table is written first and the dispensings are generated from
+    the stored persons, so the draws run once per person.
+    """
+    root = _root(spark, "synthetic-study", out_dir)
+    persons = store.publish(sy.synth_persons(_synth_ids(spark, data_dir), seed), f"{root}/persons")
+    return store.publish(sy.synth_dispensings(persons, seed), f"{root}/dispensings")

@@ -96,3 +96,26 @@ def merge_into(updates: DataFrame, root: str, key: list[str],
         kept = current.join(keys, on=key, how="left_anti")
         merged = kept.unionByName(updates)
     return commit_version(merged, root, partition_by=partition_by)
+
+
+def publish(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as a Parquet table and return the table as written.
+
+    Later steps read the stored rows instead of recomputing them, which cuts
+    the lineage: a lost executor costs a re-read of files, not a rerun of
+    the plan that produced them.  Columns come back in ``df``'s order.
+    """
+    write_table(df, path, partition_by=partition_by)
+    return df.sparkSession.read.parquet(path).select(*df.columns)
+
+
+def write_version(df: DataFrame, root: str, number: int, partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as snapshot ``number`` of a versioned table, replacing a partial attempt."""
+    path = f"{root.rstrip('/')}/v{number:06d}"
+    write_table(df, path, partition_by=partition_by, mode="overwrite")
+    return path
+
+
+def version_numbers(spark: SparkSession, root: str) -> list[int]:
+    """Numbers of the complete snapshots of a versioned table, ascending."""
+    return _versions(spark, root)
