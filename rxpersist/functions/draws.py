@@ -29,23 +29,29 @@ def choice(values: list, u: Column) -> Column:
     return F.element_at(F.array(*[F.lit(v) for v in values]), idx)
 
 
-def poisson(rate: Column, u: Column, max_rate: float = 50.0) -> Column:
-    """Poisson(rate) by inverse CDF: the smallest k with CDF(k) >= u.
-
-    The CDF is accumulated term by term inside one ``aggregate`` over
-    ``0..K`` with ``K`` large enough for every rate up to ``max_rate``.  A NULL
-    rate gives NULL.
+def poisson_cdf(rate: float, tail: float = 1e-15) -> list[float]:
+    """CDF of Poisson(rate) at 0, 1, 2, ... until the remaining tail is below ``tail``."""
+    if rate < 0:
+        raise ValueError(f"rate must be at least 0, got {rate!r}")
+    p = math.exp(-rate)
+    cdf, k = [p], 0
+    while 1.0 - cdf[-1] > tail and k < rate + 40 * math.sqrt(rate + 1) + 40:
+        k += 1
+        p *= rate / k
+        cdf.append(cdf[-1] + p)
+    return cdf
+
+
+def poisson(rate: Column, u: Column, rates) -> Column:
+    """Poisson(rate) by inverse CDF: the number of CDF values below ``u``.
+
+    ``rates`` lists every value ``rate`` can take (a handful, known from the
+    parameters); their CDF arrays are literals in the plan, so a draw is one
+    map lookup and one array filter per row.  A NULL or unlisted rate gives
+    NULL.
     """
-    terms = int(max_rate + 12 * math.sqrt(max_rate) + 30)
-    start = F.struct(F.exp(-rate).alias("p"), F.exp(-rate).alias("c"), F.lit(0).alias("n"))
-
-    def step(acc, k):
-        p = acc["p"] * rate / k
-        return F.struct(
-            p.alias("p"),
-            (acc["c"] + p).alias("c"),
-            (acc["n"] + F.when(acc["c"] < u, 1).otherwise(0)).alias("n"),
-        )
-
-    drawn = F.aggregate(F.sequence(F.lit(1), F.lit(terms)), start, step)
-    return F.when(rate.isNotNull(), drawn["n"])
+    pairs = []
+    for r in sorted({float(x) for x in rates}):
+        pairs += [F.lit(r), F.array(*[F.lit(c) for c in poisson_cdf(r)])]
+    cdf = F.element_at(F.create_map(*pairs), rate.cast("double"))
+    return F.when(cdf.isNotNull(), F.size(F.filter(cdf, lambda c: c < u)))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rxpersist.functions.stats import chisq_pvalue, pvalue_label
+from rxpersist.functions.stats import chisq_pvalue, chisq_upper_tail, p_label, pvalue_label
 
 
 def _grid(events: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -122,9 +122,10 @@ def logrank_two_sample(events: DataFrame, group: Sequence[str] = (), first: str
 
 
 _TEST_FIELDS = [T.StructField("chisq", T.DoubleType()), T.StructField("df", T.IntegerType())]
+_P_FIELDS = [T.StructField("p_value", T.DoubleType()), T.StructField("p_label", T.StringType())]
 
 
-def _solve(frame: pd.DataFrame, group: list[str]) -> pd.DataFrame:
+def _solve(frame: pd.DataFrame, group: list[str], pvalue: bool = False) -> pd.DataFrame:
     """z' V^-1 z over strata with expected > 0, one stratum dropped."""
     key = {c: frame[c].iloc[0] for c in group}
     zs = frame.drop_duplicates("g").set_index("g")
@@ -147,15 +148,19 @@ def _solve(frame: pd.DataFrame, group: list[str]) -> pd.DataFrame:
     out = dict(key)
     out["chisq"] = chisq
     out["df"] = max(k - 1, 0)
+    if pvalue:
+        out["p_value"] = chisq_upper_tail(chisq, out["df"])
+        out["p_label"] = p_label(out["p_value"])
     return pd.DataFrame([out])
 
 
-def logrank_k_sample(events: DataFrame, group: Sequence[str] = ()) -> DataFrame:
+def logrank_k_sample(events: DataFrame, group: Sequence[str] = (), pvalue: bool = False) -> DataFrame:
     """One log-rank test across all curves of each analysis (k - 1 df).
 
     Curves with no expected events are left out; NULL chisq for fewer than
     two remaining curves, no events or a singular variance matrix.  This
-    compares k groups; it is not a stratified (adjusted) test.
+    compares k groups; it is not a stratified (adjusted) test.  With
+    ``pvalue`` the same grouped step also adds ``p_value`` and ``p_label``.
     """
     events, keys = _one_analysis(events, list(group))
     grid = _grid(events, keys)
@@ -168,11 +173,12 @@ def logrank_k_sample(events: DataFrame, group: Sequence[str] = ()) -> DataFrame:
              .select(*keys, "g", F.coalesce("h", "g").alias("h"),
                      F.coalesce("v", F.lit(0.0)).alias("v"), "o", "e"))
     key_fields = [f for f in cells.schema.fields if f.name in keys]
-    schema = T.StructType(key_fields + _TEST_FIELDS)
-    solved = cells.groupBy(*keys).applyInPandas(lambda pdf: _solve(pdf, keys), schema)
+    schema = T.StructType(key_fields + _TEST_FIELDS + (_P_FIELDS if pvalue else []))
+    solved = cells.groupBy(*keys).applyInPandas(lambda pdf: _solve(pdf, keys, pvalue), schema)
+    extra = ["p_value", "p_label"] if pvalue else []
     result = (events.select(*keys).distinct().join(solved, on=keys, how="left")
-              .select(*keys, "chisq", F.coalesce(F.col("df"), F.lit(0)).alias("df")))
-    return _one_row(result, keys, ["chisq", "df"], {"df": 0})
+              .select(*keys, "chisq", F.coalesce(F.col("df"), F.lit(0)).alias("df"), *extra))
+    return _one_row(result, keys, ["chisq", "df", *extra], {"df": 0})
 
 
 def with_pvalue(tests: DataFrame) -> DataFrame:

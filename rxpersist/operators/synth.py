@@ -61,11 +61,17 @@ def rate_lookup(persons: DataFrame) -> DataFrame:
     return per_drug.withColumn("rate", rate.cast("double"))
 
 
+def possible_rates() -> list[float]:
+    """Every rate the lookup can give: base plus one sex and one age adjustment."""
+    return sorted({float(b + s + a) for b in BASE_RATE.values() for s in SEX_ADJUSTMENT.values()
+                   for a in AGE_ADJUSTMENT.values()})
+
+
 def synth_fill_counts(persons: DataFrame, seed: int = 123) -> DataFrame:
     """Fills per person and drug: 1 + Poisson(rate)."""
     rates = rate_lookup(persons)
     u = draws.uniform(seed, "n_fills", F.col("person_id"), F.col("drug"))
-    return rates.withColumn("n_fills", (draws.poisson(F.col("rate"), u) + 1).cast("int"))
+    return rates.withColumn("n_fills", (draws.poisson(F.col("rate"), u, possible_rates()) + 1).cast("int"))
 
 
 def synth_dispensings(persons: DataFrame, seed: int = 123, start=STUDY_START, end=STUDY_END) -> DataFrame:
@@ -74,7 +80,8 @@ def synth_dispensings(persons: DataFrame, seed: int = 123, start=STUDY_START, en
     ``explode(sequence(1, n_fills))`` makes the rows inside each task; no
     shuffle is needed beyond the input's own partitioning.
     """
-    counts = synth_fill_counts(persons, seed).where(F.col("n_fills").isNotNull())
+    counts = synth_fill_counts(persons, seed)
+    # explode of a NULL sequence gives no rows, so persons without a rate get no fills.
     fills = counts.select("person_id", "drug", "sex", "age_group",
                           F.explode(F.sequence(F.lit(1), F.col("n_fills"))).alias("fill_no"))
     days = (end - start).days + 1 if isinstance(start, dt.date) else None

@@ -106,7 +106,7 @@ class Analysis:
         return sv.risk_table(self.events, CURVE_KEY, breaks)
 
     def tests(self) -> DataFrame:
-        return lr.with_pvalue(lr.logrank_k_sample(self.events, ["scenario_id"]))
+        return lr.logrank_k_sample(self.events, ["scenario_id"], pvalue=True)
 
 
 def run_settings(fills: DataFrame, demographics: DataFrame, settings: DataFrame,
