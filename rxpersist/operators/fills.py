@@ -8,7 +8,7 @@ canonical labels.  Every persistence job reads these two tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxpersist.functions.labels import clean_age_group, clean_drug, clean_sex
@@ -98,3 +98,24 @@ def orphan_fills(fills: DataFrame, patients: DataFrame) -> DataFrame:
     known = patients.select("person_id")
     return fills.join(known, on="person_id", how="left_anti").select(
         "dispensing_id", "person_id", "disp_date", "drug", "pharmacy_id")
+
+
+def person_sequence(fills: DataFrame) -> DataFrame:
+    """Add ``seq``: each person's fills numbered 1..n by drug, date and dispensing id.
+
+    One window over all of a person's fills would put a very active person
+    into a single task.  The numbering is split instead: fills are counted
+    per person, drug and day (combined inside each task before the shuffle),
+    a running sum over that daily table -- at most one row per person, drug
+    and calendar day -- gives each day's offset, and a row number within the
+    person's day adds the rank inside it.
+    """
+    keys = ["person_id", "drug", "disp_date"]
+    per_day = fills.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    before = (Window.partitionBy("person_id").orderBy("drug", "disp_date")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = per_day.select(*keys, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy(*keys).orderBy("dispensing_id")
+    return (fills.join(offsets, on=keys)
+            .withColumn("seq", (F.col("_offset") + F.row_number().over(within)).cast("long"))
+            .drop("_offset"))

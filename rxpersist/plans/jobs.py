@@ -402,10 +402,8 @@ def grace_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ordered_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fills in person, drug and date order with a per-person sequence number."""
-    from pyspark.sql import Window
-    rows = attach_demographics(spark, data_dir)
-    w = Window.partitionBy("person_id").orderBy("drug", "disp_date", "dispensing_id")
-    return rows.withColumn("seq", F.row_number().over(w).cast("long")).select(
+    rows = fl.person_sequence(attach_demographics(spark, data_dir))
+    return rows.select(
         "person_id", "seq", "dispensing_id", "drug", "disp_date", "num_pack", "units_pack", "ddd_pack",
         "sex", "age_group")
 
