@@ -25,7 +25,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rxpersist.functions.dates import as_date, followup_months
@@ -187,20 +187,29 @@ def persistence_report(fills: DataFrame, demographics: DataFrame, grace_days: in
 def episode_counts_by_grace(fills: DataFrame, graces: Sequence[int] = (0, 30, 60, 90, 180),
                             window_from=co.STUDY_START, study_end=co.STUDY_END,
                             units_per_day: float = 2) -> DataFrame:
-    """Episodes, cohort rows and censored rows for several grace periods in one pass."""
+    """Episodes, cohort rows and censored rows for several grace periods in one pass.
+
+    Episodes are built once per grace period (the daily totals crossed with
+    the short list of grace periods).  One rank per grace period and person,
+    in-window episodes first, marks each person's first in-window episodes;
+    a single aggregation then counts all episodes, the marked ones and the
+    marked ones that reach study end.
+    """
     spark = fills.sparkSession
     values = sorted({ep.validate_grace(g) for g in graces})
     grid = F.broadcast(spark.createDataFrame([(g,) for g in values], "grace_days int"))
     keys = ("grace_days", "person_id", "drug")
     eps = ep.build_episodes(prepared_daily(fills).crossJoin(grid), F.col("grace_days"), units_per_day, keys)
-    eps = eps.persist()
-    all_eps = eps.groupBy("grace_days").agg(F.count(F.lit(1)).cast("long").alias("all_episodes"))
     lo, hi = as_date(window_from), as_date(study_end)
-    first = co.first_episode(eps.where(F.col("start_date").between(F.lit(lo), F.lit(hi))), keys=("grace_days",))
-    cohort = first.groupBy("grace_days").agg(
-        F.count(F.lit(1)).cast("long").alias("cohort_rows"),
-        F.sum(F.when(F.col("end_date") >= F.lit(hi), 1).otherwise(0)).cast("long").alias("censored"))
-    return (grid.join(all_eps, "grace_days", "left").join(cohort, "grace_days", "left")
+    inside = F.col("start_date").between(F.lit(lo), F.lit(hi))
+    order = Window.partitionBy("grace_days", "person_id").orderBy(F.when(inside, 0).otherwise(1), "start_date")
+    first = inside & (F.rank().over(order) == 1)
+    counted = eps.withColumn("_first", first).groupBy("grace_days").agg(
+        F.count(F.lit(1)).cast("long").alias("all_episodes"),
+        F.sum(F.when(F.col("_first"), 1).otherwise(0)).cast("long").alias("cohort_rows"),
+        F.sum(F.when(F.col("_first") & (F.col("end_date") >= F.lit(hi)), 1).otherwise(0)).cast("long")
+        .alias("censored"))
+    return (grid.join(counted, "grace_days", "left")
             .select("grace_days",
                     F.coalesce("all_episodes", F.lit(0)).cast("long").alias("all_episodes"),
                     F.coalesce("cohort_rows", F.lit(0)).cast("long").alias("cohort_rows"),

@@ -289,12 +289,22 @@ def _outputs(analysis: an.Analysis, root: str, names=("curves", "risk_tables", "
 
     The event table is stored first -- it is small (per setting, curve and
     distinct time) -- so curves, risk tables and tests read it instead of
-    recomputing the cohort.
+    recomputing the cohort.  Outputs are bounded by settings x curves x
+    times, so each output partition is written by one task: one file per
+    setting rather than one per setting and task.  Tests (one row per
+    analysis) are written as a single file.
     """
     stored = an.Analysis(store.publish(analysis.events, f"{root}/events"))
     shape = shape or (lambda df: df)
     build = {"curves": stored.curves, "risk_tables": stored.risk_tables, "tests": stored.tests}
-    return {name: store.publish(shape(build[name]()), f"{root}/{name}", partition_by) for name in names}
+    out = {}
+    for name in names:
+        df = shape(build[name]())
+        if name == "tests" or not partition_by:
+            out[name] = store.publish(df.repartition(1), f"{root}/{name}")
+        else:
+            out[name] = store.publish(df.repartition(*partition_by), f"{root}/{name}", partition_by)
+    return out
 
 
 def persistence_report(spark: SparkSession, data_dir: str, grace_days: int = 90,
