@@ -2,9 +2,9 @@
 
 All of these are aggregations with map-side partial steps; a dominant key
 (the mail-order pharmacy holds about a tenth of all fills) is combined inside
-each task before the shuffle.  Distinct person counts are exact where the
-contract asks for exact numbers and sketch-based where it asks for cheap
-ones.
+each task before the shuffle.  Distinct person counts are exact in the
+reporting tables and sketch-based (HyperLogLog) in the monthly count that
+must stay cheap at any scale.
 """
 
 from __future__ import annotations
