@@ -117,3 +117,38 @@ def build_episodes(daily: DataFrame, grace_days: int | Column = 90, units_per_da
     """Daily totals to episodes: supply end, overlap flag, ids, aggregation."""
     flagged = overlap_flag(supply_end(daily, grace_days, units_per_day), keys)
     return episodes(episode_ids(flagged, keys), keys)
+
+
+def episodes_for_graces(daily: DataFrame, graces: Sequence[int], units_per_day: float = 2,
+                        keys: Sequence[str] = HISTORY) -> DataFrame:
+    """Episodes for several grace periods from one ordered pass over the daily rows.
+
+    Whether a fill starts a new episode depends on the grace period only
+    through ``gap > grace``, where ``gap`` is the days from the previous
+    row's supply end (without grace) to the fill.  One window computes the
+    gap and one running count per grace period; only then are rows spread
+    over the grace periods, into an aggregation that reuses the history
+    partitioning.  The result equals ``build_episodes`` run once per grace
+    period: ``grace_days``, the keys, ``epi_id``, ``start_date``, ``end_date``.
+    """
+    values = sorted({validate_grace(g) for g in graces})
+    if not values:
+        raise ValueError("at least one grace period is required")
+    units_per_day = validate_units_per_day(units_per_day)
+    supply = F.ceil(F.col("total_tab") / F.lit(float(units_per_day))).cast("int")
+    w = _history_window(keys)
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    based = daily.withColumn("_supply_end", F.date_add(F.col("disp_date"), supply))
+    gapped = based.withColumn("_gap", F.datediff(F.col("disp_date"), F.lag("_supply_end").over(w)))
+    ids = [F.sum(F.when(F.col("_gap").isNull() | (F.col("_gap") > F.lit(g)), 1).otherwise(0))
+           .over(running).cast("long").alias(f"_epi{i}") for i, g in enumerate(values)]
+    numbered = gapped.select(*keys, "disp_date", "_supply_end", *ids)
+    spread = numbered.select(
+        *keys, "disp_date", "_supply_end",
+        F.inline(F.array(*[F.struct(F.lit(g).alias("grace_days"), F.col(f"_epi{i}").alias("epi_id"))
+                           for i, g in enumerate(values)])))
+    return spread.groupBy("grace_days", *keys, "epi_id").agg(
+        F.min("disp_date").alias("start_date"),
+        F.max("_supply_end").alias("_last_supply_end"),
+    ).select("grace_days", *keys, "epi_id", "start_date",
+             F.date_add(F.col("_last_supply_end"), F.col("grace_days")).alias("end_date"))

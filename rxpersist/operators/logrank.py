@@ -4,9 +4,10 @@ Input is an event table (``group`` columns identify one analysis, ``strata``
 one curve within it).  For every analysis the pooled event times are
 crossed with its strata -- k curves x at most a few hundred times -- so each
 stratum has an at-risk count at every pooled event time, including times
-where it has no row.  Observed and expected counts and the variance matrix are
-aggregations over that grid.  Only the final k x k solve runs in Python, once
-per analysis, on k^2 numbers.
+where it has no row.  Observed and expected counts are aggregations over
+that grid.  For the k-group test, one grouped NumPy step per analysis forms
+the k x k variance matrix from the grid rows and solves it; its input is
+k x distinct event times rows, bounded by the time resolution.
 """
 
 from __future__ import annotations
@@ -68,19 +69,6 @@ def logrank_expected(events: DataFrame, group: Sequence[str] = ()) -> DataFrame:
                     F.coalesce(F.col("expected"), F.lit(0.0)).alias("expected")))
 
 
-def _variance_terms(grid: DataFrame, group: Sequence[str]) -> DataFrame:
-    """V[g, h] summed over pooled event times with more than one at risk."""
-    group = list(group)
-    g = grid.where(F.col("n") > 1).select(*group, "time", F.col("strata").alias("g"),
-                                          F.col("n_g").alias("n_g"), "d", "n")
-    h = grid.where(F.col("n") > 1).select(*group, "time", F.col("strata").alias("h"),
-                                          F.col("n_g").alias("n_h"))
-    scale = F.col("d") * (F.col("n") - F.col("d")) / (F.col("n") - 1)
-    term = scale * (F.col("n_g") / F.col("n")) * (
-        F.when(F.col("g") == F.col("h"), 1.0).otherwise(0.0) - F.col("n_h") / F.col("n"))
-    return g.join(h, on=[*group, "time"]).groupBy(*group, "g", "h").agg(F.sum(term).alias("v"))
-
-
 def _one_analysis(events: DataFrame, group: list[str]):
     """Without group columns, treat the whole table as one analysis."""
     if group:
@@ -126,26 +114,33 @@ _P_FIELDS = [T.StructField("p_value", T.DoubleType()), T.StructField("p_label",
 
 
 def _solve(frame: pd.DataFrame, group: list[str], pvalue: bool = False) -> pd.DataFrame:
-    """z' V^-1 z over strata with expected > 0, one stratum dropped."""
-    key = {c: frame[c].iloc[0] for c in group}
-    zs = frame.drop_duplicates("g").set_index("g")
-    used = sorted(s for s in zs.index if zs.loc[s, "e"] > 0)
+    """The k-group statistic of one analysis from its grid rows.
+
+    ``frame`` holds one row per stratum and pooled event time (``d_g``,
+    ``n_g``, pooled ``d`` and ``n``), at most k x distinct times rows.
+    ``V = sum_t c_t (diag(p_t) - p_t p_t')`` with ``p_t = n_g / n`` and
+    ``c_t = d (n - d) / (n - 1)`` over times with ``n > 1``; strata with no
+    expected events are left out and the first remaining one is dropped.
+    """
+    out = {c: frame[c].iloc[0] for c in group}
+    at = frame.pivot(index="time", columns="strata", values="n_g").fillna(0.0).sort_index()
+    pooled = frame.groupby("time")[["d", "n"]].first().loc[at.index]
+    observed = frame.groupby("strata")["d_g"].sum()
+    share = at.to_numpy() / pooled["n"].to_numpy()[:, None]
+    expected = pd.Series((share * pooled["d"].to_numpy()[:, None]).sum(axis=0), index=at.columns)
+    used = [s for s in sorted(at.columns) if expected[s] > 0]
     k = len(used)
     chisq = None
     if k >= 2:
         keep = used[1:]
-        pos = {s: i for i, s in enumerate(keep)}
-        v = np.zeros((k - 1, k - 1))
-        for row in frame.itertuples(index=False):
-            if row.g in pos and row.h in pos:
-                v[pos[row.g], pos[row.h]] = row.v
-        z = np.array([zs.loc[s, "o"] - zs.loc[s, "e"] for s in keep])
-        try:
-            if np.linalg.cond(v) < 1.0 / np.finfo(float).eps:
-                chisq = float(z @ np.linalg.solve(v, z))
-        except np.linalg.LinAlgError:
-            chisq = None
-    out = dict(key)
+        cols = [at.columns.get_loc(s) for s in keep]
+        d, n = pooled["d"].to_numpy(), pooled["n"].to_numpy()
+        c = np.where(n > 1, d * (n - d) / np.where(n > 1, n - 1, 1.0), 0.0)
+        p = share[:, cols]
+        v = np.diag((c[:, None] * p).sum(axis=0)) - (p * c[:, None]).T @ p
+        z = np.array([observed[s] - expected[s] for s in keep])
+        if np.linalg.cond(v) < 1.0 / np.finfo(float).eps:
+            chisq = float(z @ np.linalg.solve(v, z))
     out["chisq"] = chisq
     out["df"] = max(k - 1, 0)
     if pvalue:
@@ -161,20 +156,17 @@ def logrank_k_sample(events: DataFrame, group: Sequence[str] = (), pvalue: bool
     two remaining curves, no events or a singular variance matrix.  This
     compares k groups; it is not a stratified (adjusted) test.  With
     ``pvalue`` the same grouped step also adds ``p_value`` and ``p_label``.
+
+    Spark builds the grid (each stratum's events and at-risk count at every
+    pooled event time); one grouped step per analysis then forms the k x k
+    variance matrix and solves it.  A group holds k x distinct-times rows,
+    bounded by the time resolution, whatever the number of patients.
     """
     events, keys = _one_analysis(events, list(group))
-    grid = _grid(events, keys)
-    oe = grid.groupBy(*keys, F.col("strata").alias("g")).agg(
-        F.sum("d_g").alias("o"), F.sum(F.col("d") * F.col("n_g") / F.col("n")).alias("e"))
-    var = _variance_terms(grid, keys)
-    # A stratum whose times all have one person at risk has no variance rows
-    # but still counts as a curve.
-    cells = (oe.join(var, on=[*keys, "g"], how="left")
-             .select(*keys, "g", F.coalesce("h", "g").alias("h"),
-                     F.coalesce("v", F.lit(0.0)).alias("v"), "o", "e"))
-    key_fields = [f for f in cells.schema.fields if f.name in keys]
+    grid = _grid(events, keys).select(*keys, "strata", "time", "d_g", "n_g", "d", "n")
+    key_fields = [f for f in grid.schema.fields if f.name in keys]
     schema = T.StructType(key_fields + _TEST_FIELDS + (_P_FIELDS if pvalue else []))
-    solved = cells.groupBy(*keys).applyInPandas(lambda pdf: _solve(pdf, keys, pvalue), schema)
+    solved = grid.groupBy(*keys).applyInPandas(lambda pdf: _solve(pdf, keys, pvalue), schema)
     extra = ["p_value", "p_label"] if pvalue else []
     result = (events.select(*keys).distinct().join(solved, on=keys, how="left")
               .select(*keys, "chisq", F.coalesce(F.col("df"), F.lit(0)).alias("df"), *extra))

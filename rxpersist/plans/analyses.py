@@ -34,7 +34,7 @@ from rxpersist.operators import cohort as co
 from rxpersist.operators import episodes as ep
 from rxpersist.operators import logrank as lr
 from rxpersist.operators import survival as sv
-from rxpersist.plans.settings import settings_frame, small_side
+from rxpersist.plans.settings import distinct_graces, settings_frame, small_side
 
 CURVE_KEY = ["scenario_id", "strata"]
 
@@ -53,17 +53,30 @@ def cohort_by_grace(fills: DataFrame, demographics: DataFrame, grace_days: int =
     return co.cohort_from_episodes(eps, demographics, window_from, window_to, study_end)
 
 
+def episodes_by_grace(daily: DataFrame, graces: DataFrame, units_per_day: float = 2) -> DataFrame:
+    """Episodes for every grace period of a one-column ``grace_days`` table.
+
+    Up to a few dozen distinct grace periods share one ordered pass over the
+    daily rows; beyond that the daily rows are crossed with the (size-checked)
+    grace table and each period gets its own pass.
+    """
+    values = distinct_graces(graces)
+    if values is not None:
+        return ep.episodes_for_graces(daily, values, units_per_day)
+    keys = ("grace_days", "person_id", "drug")
+    crossed = daily.crossJoin(small_side(graces.select("grace_days").distinct()))
+    return ep.build_episodes(crossed, F.col("grace_days"), units_per_day, keys)
+
+
 def settings_cohort_counts(daily: DataFrame, demographics: DataFrame, settings: DataFrame,
                            units_per_day: float = 2, study_end=co.STUDY_END) -> DataFrame:
     """Cohort counts per grace, window start, window bucket, drug and demographics."""
     end = F.lit(as_date(study_end))
     eff_to = F.least(F.coalesce(F.col("window_to"), end), end)
-    graces = small_side(settings.select("grace_days").distinct())
     windows = small_side(
         settings.groupBy("grace_days", "window_from")
         .agg(F.array_sort(F.collect_set(eff_to)).alias("tos")))
-    keys = ("grace_days", "person_id", "drug")
-    eps = ep.build_episodes(daily.crossJoin(graces), F.col("grace_days"), units_per_day, keys)
+    eps = episodes_by_grace(daily, settings.select("grace_days").distinct(), units_per_day)
     in_window = (eps.join(windows, on="grace_days")
                  .where((F.col("start_date") >= F.col("window_from"))
                         & (F.col("start_date") <= F.element_at("tos", -1))))
@@ -189,8 +202,8 @@ def episode_counts_by_grace(fills: DataFrame, graces: Sequence[int] = (0, 30, 60
                             units_per_day: float = 2) -> DataFrame:
     """Episodes, cohort rows and censored rows for several grace periods in one pass.
 
-    Episodes are built once per grace period (the daily totals crossed with
-    the short list of grace periods).  One rank per grace period and person,
+    Episodes for all grace periods come from one ordered pass over the daily
+    totals.  One rank per grace period and person,
     in-window episodes first, marks each person's first in-window episodes;
     a single aggregation then counts all episodes, the marked ones and the
     marked ones that reach study end.
@@ -198,8 +211,7 @@ def episode_counts_by_grace(fills: DataFrame, graces: Sequence[int] = (0, 30, 60
     spark = fills.sparkSession
     values = sorted({ep.validate_grace(g) for g in graces})
     grid = F.broadcast(spark.createDataFrame([(g,) for g in values], "grace_days int"))
-    keys = ("grace_days", "person_id", "drug")
-    eps = ep.build_episodes(prepared_daily(fills).crossJoin(grid), F.col("grace_days"), units_per_day, keys)
+    eps = ep.episodes_for_graces(prepared_daily(fills), values, units_per_day)
     lo, hi = as_date(window_from), as_date(study_end)
     inside = F.col("start_date").between(F.lit(lo), F.lit(hi))
     order = Window.partitionBy("grace_days", "person_id").orderBy(F.when(inside, 0).otherwise(1), "start_date")

@@ -126,3 +126,17 @@ def test_result_does_not_depend_on_partitioning(fills, demographics):
     one = an.cohort_by_grace(fills.coalesce(1), demographics, grace_days=30).collect()
     many = an.cohort_by_grace(fills.repartition(7, "disp_date"), demographics, grace_days=30).collect()
     assert sorted(map(tuple, one)) == sorted(map(tuple, many))
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_one_pass_over_graces_equals_separate_builds(spark, request, which):
+    from rxpersist.plans import jobs
+    from pyspark.sql import functions as F
+    data_dir = request.getfixturevalue("small_dir" if which == "small" else "odd_dir")
+    daily = an.prepared_daily(jobs.current_fills(spark, data_dir))
+    graces = [0, 1, 30, 90, 180]
+    together = ep.episodes_for_graces(daily, graces)
+    for g in graces:
+        alone = ep.build_episodes(daily, g).select(F.lit(g).alias("grace_days"), "*")
+        mine = together.where(F.col("grace_days") == g)
+        assert mine.exceptAll(alone).count() == 0 and alone.exceptAll(mine).count() == 0
