@@ -13,9 +13,12 @@ def build_session(master: str = "local[*]", app_name: str = "rxpersist",
     """Create (or reuse) a session with the settings the jobs are tuned for.
 
     Adaptive execution re-plans joins and coalesces small shuffle partitions at
-    run time; skew-join handling splits oversized join partitions.  The web UI
-    stays off.  On a cluster, pass the master and shuffle partitions that fit
-    the data (roughly input bytes / 128 MB).
+    run time; skew-join handling splits oversized join partitions.  Streaming
+    state (one entry per dispensing record or treatment history, growing with
+    the data) lives in RocksDB rather than on the JVM heap, and each
+    micro-batch checkpoints only its changes.  The web UI stays off.  On a
+    cluster, pass the master and shuffle partitions that fit the data
+    (roughly input bytes / 128 MB).
     """
     builder = (
         SparkSession.builder.master(master)
@@ -28,6 +31,9 @@ def build_session(master: str = "local[*]", app_name: str = "rxpersist",
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
