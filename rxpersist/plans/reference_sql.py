@@ -626,3 +626,142 @@ FROM lineitem
 JOIN orders ON l_orderkey = o_orderkey
 LEFT JOIN customer ON o_custkey = c_custkey
 WHERE l_shipdate < DATE '2001-01-01'"""
+
+# -- settings sweep ------------------------------------------------------------------
+# The whole chain with a scenario dimension: episodes per distinct grace
+# period of the valid scenarios, then window, first episode, censoring and
+# months per scenario, labelled by the scenario's grouping.
+
+_SWEEP = _FILLS + f""",
+scen AS (
+  SELECT scenario_id, grace_days, group_by AS grp, year_from, year_to,
+         make_date(year_from, 1, 1) AS lo, make_date(year_to, 1, 1) AS hi
+  FROM ({SCENARIO_VALIDATION_SQL}) v
+  WHERE valid
+),
+graces AS (SELECT DISTINCT grace_days FROM scen),
+daily AS (
+  SELECT person_id, drug, disp_date, CAST(sum(CAST(units_pack AS BIGINT) * num_pack) AS BIGINT) AS total_tab
+  FROM fills GROUP BY person_id, drug, disp_date
+),
+supplied AS (
+  SELECT g.grace_days, d.person_id, d.drug, d.disp_date,
+         CAST(d.disp_date + CAST(ceil(d.total_tab / 2.0) AS INTEGER) + g.grace_days AS DATE) AS end_date
+  FROM daily d CROSS JOIN graces g
+),
+flagged AS (
+  SELECT *, disp_date <= lag(end_date) OVER (PARTITION BY grace_days, person_id, drug ORDER BY disp_date) AS overlap
+  FROM supplied
+),
+numbered AS (
+  SELECT *, sum(CASE WHEN coalesce(NOT overlap, true) THEN 1 ELSE 0 END) OVER (
+           PARTITION BY grace_days, person_id, drug ORDER BY disp_date
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS epi_id
+  FROM flagged
+),
+eps AS (
+  SELECT grace_days, person_id, drug, epi_id, min(disp_date) AS start_date, max(end_date) AS end_date
+  FROM numbered GROUP BY grace_days, person_id, drug, epi_id
+),
+windowed AS (
+  SELECT s.scenario_id, s.grp, e.person_id, e.drug, e.start_date, e.end_date
+  FROM eps e JOIN scen s ON e.grace_days = s.grace_days
+  WHERE e.start_date BETWEEN s.lo AND least(s.hi, {STUDY_END})
+),
+firsts AS (
+  SELECT * EXCLUDE (rk) FROM (
+    SELECT *, rank() OVER (PARTITION BY scenario_id, person_id ORDER BY start_date) AS rk FROM windowed)
+  WHERE rk = 1
+),
+censored AS (
+  SELECT f.scenario_id, f.grp, f.drug, f.start_date, d.sex, d.age_group,
+         least(f.end_date, {STUDY_END}) AS censor_date, CAST(f.end_date < {STUDY_END} AS INTEGER) AS disc
+  FROM firsts f LEFT JOIN demo d ON f.person_id = d.person_id
+),
+whole AS (
+  SELECT *, 12 * (year(censor_date) - year(start_date)) + month(censor_date) - month(start_date)
+            - CASE WHEN day(censor_date) < day(start_date) THEN 1 ELSE 0 END AS k
+  FROM censored
+),
+shifted AS (
+  SELECT *, CAST(start_date + to_months(CAST(k AS INTEGER)) AS DATE) AS a0,
+            CAST(start_date + to_months(CAST(k + 1 AS INTEGER)) AS DATE) AS b0
+  FROM whole
+),
+anniversaries AS (
+  SELECT *, CASE WHEN day(a0) <> day(start_date) THEN a0 + 1 ELSE a0 END AS a,
+            CASE WHEN day(b0) <> day(start_date) THEN b0 + 1 ELSE b0 END AS b
+  FROM shifted
+),
+labelled AS (
+  SELECT scenario_id,
+         CASE grp WHEN 'none' THEN 'drug=' || drug
+                  WHEN 'sex' THEN 'drug=' || drug || ', sex=' || sex
+                  ELSE 'drug=' || drug || ', age_group=' || age_group END AS strata,
+         round_even(k + (censor_date - a) / (b - a), 1) AS time_months, disc
+  FROM anniversaries
+),
+counts AS (
+  SELECT scenario_id, strata, CAST(time_months AS DOUBLE) AS time,
+         CAST(sum(CASE WHEN disc = 1 THEN 1 ELSE 0 END) AS BIGINT) AS n_event,
+         CAST(sum(CASE WHEN disc = 1 THEN 0 ELSE 1 END) AS BIGINT) AS n_censor
+  FROM labelled WHERE strata IS NOT NULL AND time_months IS NOT NULL
+  GROUP BY scenario_id, strata, time_months
+),
+events AS (
+  SELECT scenario_id, strata, time,
+         CAST(sum(n_event + n_censor) OVER (PARTITION BY scenario_id, strata ORDER BY time DESC
+              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS n_risk,
+         n_event, n_censor
+  FROM counts
+),
+km AS (
+  SELECT *, product(1 - n_event / n_risk) OVER w AS surv, sum(n_event / n_risk) OVER w AS cumhaz,
+         sum(CASE WHEN n_risk > n_event THEN n_event / (n_risk * (n_risk - n_event)) END) OVER w AS gw
+  FROM events
+  WINDOW w AS (PARTITION BY scenario_id, strata ORDER BY time ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+),
+curve AS (
+  SELECT scenario_id, strata, time, n_risk, n_event, n_censor, surv,
+         CASE WHEN surv > 0 THEN sqrt(gw) END AS std_err,
+         CASE WHEN surv > 0 THEN surv * exp(-{Z95} * sqrt(gw)) END AS lower,
+         CASE WHEN surv > 0 THEN least(1.0, surv * exp({Z95} * sqrt(gw))) END AS upper,
+         cumhaz
+  FROM km
+)"""
+
+SWEEP_CURVES_SQL = "WITH " + _SWEEP + f"""
+SELECT scenario_id, {_CURVE_COLUMNS} FROM curve"""
+
+SWEEP_RISK_TABLES_SQL = "WITH " + _SWEEP + """
+SELECT s.scenario_id, s.strata, CAST(b.brk AS DOUBLE) AS time,
+       CAST(coalesce((SELECT sum(e.n_event + e.n_censor) FROM events e
+                      WHERE e.scenario_id = s.scenario_id AND e.strata = s.strata AND e.time >= b.brk), 0)
+            AS BIGINT) AS n_risk
+FROM (SELECT DISTINCT scenario_id, strata FROM events) s
+CROSS JOIN (SELECT CAST(range * 6 AS DOUBLE) AS brk FROM range(0, 11)) b"""
+
+# Median and 12-month persistence by drug per grace period, over the valid
+# scenarios without grouping for the years 2020-2024 (one per grace period).
+GRACE_SENSITIVITY_SQL = "WITH " + _SWEEP + """,
+picked AS (
+  SELECT grace_days, min(scenario_id) AS scenario_id FROM scen
+  WHERE grp = 'none' AND year_from = 2020 AND year_to = 2024 GROUP BY grace_days
+),
+chosen AS (SELECT p.grace_days, c.* FROM picked p JOIN curve c ON c.scenario_id = p.scenario_id),
+marked AS (SELECT *, lead(time) OVER (PARTITION BY grace_days, strata ORDER BY time) AS next_time FROM chosen),
+medians AS (
+  SELECT grace_days, strata, arg_min(CASE WHEN abs(surv - 0.5) <= 1e-12 AND next_time IS NOT NULL
+                                          THEN (time + next_time) / 2.0 ELSE time END, time) AS median_months
+  FROM marked WHERE surv <= 0.5 + 1e-12 GROUP BY grace_days, strata
+),
+sizes AS (
+  SELECT grace_days, strata, CAST(sum(n_event + n_censor) AS BIGINT) AS n,
+         max(CASE WHEN time <= 12.0 THEN time END) AS t12
+  FROM chosen GROUP BY grace_days, strata
+)
+SELECT CAST(z.grace_days AS INTEGER) AS grace_days, z.strata, z.n, m.median_months,
+       CASE WHEN z.t12 IS NULL THEN 1.0 ELSE c.surv END AS surv_12
+FROM sizes z
+LEFT JOIN medians m ON m.grace_days = z.grace_days AND m.strata = z.strata
+LEFT JOIN chosen c ON c.grace_days = z.grace_days AND c.strata = z.strata AND c.time = z.t12"""

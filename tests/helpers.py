@@ -52,9 +52,27 @@ def spark_rows(df):
     return [tuple(r) for r in df.collect()]
 
 
-def assert_same_rows(actual, expected, digits: int = 9):
-    a, e = normalized(actual, digits), normalized(expected, digits)
-    if a != e:
-        extra = [r for r in a if r not in e][:5]
-        missing = [r for r in e if r not in a][:5]
-        raise AssertionError(f"{len(a)} rows vs {len(e)} expected; extra {extra}; missing {missing}")
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return a == b or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    return a == b
+
+
+def assert_same_rows(actual, expected):
+    """Same multiset of rows; doubles equal within a relative 1e-9.
+
+    Rows are grouped on their non-double values and, inside a group, paired
+    with a row whose doubles are all within the tolerance.
+    """
+    a, e = normalized(actual, 17), normalized(expected, 17)
+    if len(a) != len(e):
+        raise AssertionError(f"{len(a)} rows vs {len(e)} expected")
+    groups = {}
+    for row in a:
+        groups.setdefault(tuple(None if isinstance(v, float) else v for v in row), []).append(row)
+    for row in e:
+        bucket = groups.get(tuple(None if isinstance(v, float) else v for v in row), [])
+        match = next((i for i, cand in enumerate(bucket) if all(_close(x, y) for x, y in zip(cand, row))), None)
+        if match is None:
+            raise AssertionError(f"no row within tolerance of expected {row}; candidates {bucket[:3]}")
+        bucket.pop(match)

@@ -51,6 +51,9 @@ CASES = {
     "persistence_report": (jobs.persistence_report, ref.PERSISTENCE_REPORT_SQL),
     "persistence_by_grace": (jobs.persistence_by_grace, ref.PERSISTENCE_BY_GRACE_SQL),
     "persistence_explorer": (jobs.persistence_explorer, ref.PERSISTENCE_EXPLORER_SQL),
+    "persistence_sweep": (jobs.persistence_sweep, ref.SWEEP_CURVES_SQL),
+    "sweep_risk_tables": (jobs.sweep_risk_tables, ref.SWEEP_RISK_TABLES_SQL),
+    "grace_sensitivity": (jobs.grace_sensitivity, ref.GRACE_SENSITIVITY_SQL),
     "fill_rate_estimates": (jobs.fill_rate_estimates, ref.FILL_RATE_ESTIMATES_SQL),
     "ddd_consumption": (jobs.ddd_consumption, ref.DDD_CONSUMPTION_SQL),
     "pharmacy_volume": (jobs.pharmacy_volume, ref.PHARMACY_VOLUME_SQL),
