@@ -765,3 +765,58 @@ SELECT CAST(z.grace_days AS INTEGER) AS grace_days, z.strata, z.n, m.median_mont
 FROM sizes z
 LEFT JOIN medians m ON m.grace_days = z.grace_days AND m.strata = z.strata
 LEFT JOIN chosen c ON c.grace_days = z.grace_days AND c.strata = z.strata AND c.time = z.t12"""
+
+# -- k-group log-rank ------------------------------------------------------------------
+# Drug x sex curves: z' V^-1 z over the strata with expected events, the
+# first (in label order) dropped, through a 3 x 3 cofactor inverse.  Fewer
+# strata are padded with identity rows and zero z, which leaves the
+# statistic unchanged; this covers every grouping (at most four curves).
+
+LOGRANK_K_SAMPLE_SQL = _with(_cohort(90), _strata("sex"), _EVENTS, _LOGRANK_GRID) + """,
+oe AS (SELECT strata, sum(d_g) AS o, sum(d * n_g / n) AS e FROM full_grid GROUP BY strata),
+used AS (SELECT strata, o - e AS z, row_number() OVER (ORDER BY strata) - 1 AS idx FROM oe WHERE e > 0),
+pairs AS (
+  SELECT g.strata AS gs, h.strata AS hs,
+         sum(CASE WHEN g.n > 1 THEN g.d * (g.n - g.d) / (g.n - 1) * (g.n_g / g.n)
+                  * ((CASE WHEN g.strata = h.strata THEN 1.0 ELSE 0.0 END) - h.n_g / g.n) ELSE 0.0 END) AS v
+  FROM full_grid g JOIN full_grid h ON g.time = h.time
+  GROUP BY g.strata, h.strata
+),
+cells AS (
+  SELECT a.idx AS i, b.idx AS j, p.v FROM pairs p
+  JOIN used a ON p.gs = a.strata JOIN used b ON p.hs = b.strata
+  WHERE a.idx >= 1 AND b.idx >= 1
+),
+m AS (
+  SELECT
+    coalesce(max(CASE WHEN i = 1 AND j = 1 THEN v END), 1.0) AS a11,
+    coalesce(max(CASE WHEN i = 1 AND j = 2 THEN v END), 0.0) AS a12,
+    coalesce(max(CASE WHEN i = 1 AND j = 3 THEN v END), 0.0) AS a13,
+    coalesce(max(CASE WHEN i = 2 AND j = 1 THEN v END), 0.0) AS a21,
+    coalesce(max(CASE WHEN i = 2 AND j = 2 THEN v END), 1.0) AS a22,
+    coalesce(max(CASE WHEN i = 2 AND j = 3 THEN v END), 0.0) AS a23,
+    coalesce(max(CASE WHEN i = 3 AND j = 1 THEN v END), 0.0) AS a31,
+    coalesce(max(CASE WHEN i = 3 AND j = 2 THEN v END), 0.0) AS a32,
+    coalesce(max(CASE WHEN i = 3 AND j = 3 THEN v END), 1.0) AS a33
+  FROM cells
+),
+zv AS (
+  SELECT coalesce(max(CASE WHEN idx = 1 THEN z END), 0.0) AS z1,
+         coalesce(max(CASE WHEN idx = 2 THEN z END), 0.0) AS z2,
+         coalesce(max(CASE WHEN idx = 3 THEN z END), 0.0) AS z3,
+         count(*) AS k
+  FROM used
+),
+solved AS (
+  SELECT k, z1, z2, z3,
+         a11 * (a22 * a33 - a23 * a32) - a12 * (a21 * a33 - a23 * a31) + a13 * (a21 * a32 - a22 * a31) AS det,
+         a22 * a33 - a23 * a32 AS c11, -(a12 * a33 - a13 * a32) AS c12, a12 * a23 - a13 * a22 AS c13,
+         -(a21 * a33 - a23 * a31) AS c21, a11 * a33 - a13 * a31 AS c22, -(a11 * a23 - a13 * a21) AS c23,
+         a21 * a32 - a22 * a31 AS c31, -(a11 * a32 - a12 * a31) AS c32, a11 * a22 - a12 * a21 AS c33
+  FROM m CROSS JOIN zv
+)
+SELECT CASE WHEN k >= 2 AND det <> 0 THEN
+         (z1 * (c11 * z1 + c12 * z2 + c13 * z3) + z2 * (c21 * z1 + c22 * z2 + c23 * z3)
+          + z3 * (c31 * z1 + c32 * z2 + c33 * z3)) / det END AS chisq,
+       CAST(greatest(k - 1, 0) AS INTEGER) AS df
+FROM solved"""

@@ -43,6 +43,7 @@ CASES = {
     "risk_table": (jobs.risk_table, ref.RISK_TABLE_SQL),
     "logrank_expected": (jobs.logrank_expected, ref.LOGRANK_EXPECTED_SQL),
     "logrank_two_sample": (jobs.logrank_two_sample, ref.LOGRANK_TWO_SAMPLE_SQL),
+    "logrank_k_sample": (jobs.logrank_k_sample, ref.LOGRANK_K_SAMPLE_SQL),
     "km_steps": (jobs.km_steps, ref.KM_STEPS_SQL),
     "km_censor_marks": (jobs.km_censor_marks, ref.KM_CENSOR_MARKS_SQL),
     "stratum_summary": (jobs.stratum_summary, ref.STRATUM_SUMMARY_SQL),
