@@ -98,27 +98,31 @@ def default_breaks(step: float = 6.0, last: float = 60.0) -> list[float]:
     return [float(i * step) for i in range(n + 1)]
 
 
-def _breaks_frame(spark, breaks: Sequence[float], name: str) -> DataFrame:
-    values = sorted({float(b) for b in breaks})
-    if not values:
+def _grid_values(values: Sequence[float]) -> list[float]:
+    out = sorted({float(v) for v in values})
+    if not out:
         raise ValueError("at least one break is required")
-    return spark.createDataFrame([(v,) for v in values], f"{name} double")
+    return out
+
+
+def _literal_array(values: Sequence[float]) -> Column:
+    return F.array(*[F.lit(v) for v in values])
 
 
 def risk_table(events: DataFrame, by: Sequence[str], breaks: Sequence[float] | None = None) -> DataFrame:
     """Number at risk per curve at each break: rows with time >= break.
 
-    Every curve gets every break, with 0 after its last observation.  The
-    breaks are a short caller-given list, broadcast into a range join
-    against the event table (itself bounded per curve).
+    Every curve gets every break, with 0 after its last observation.  Each
+    event-table row emits the breaks it still counts at (those <= its time)
+    and a partial aggregation sums them, so no join is needed; the breaks
+    are a short caller-given list held as a literal array.
     """
-    spark = events.sparkSession
-    grid = _breaks_frame(spark, breaks if breaks is not None else default_breaks(), "break")
-    counts = events.select(*by, "time", (F.col("n_event") + F.col("n_censor")).alias("cnt"))
-    curves = counts.select(*by).distinct()
-    at = (counts.join(F.broadcast(grid), F.col("time") >= F.col("break"))
-          .groupBy(*by, "break").agg(F.sum("cnt").alias("at_risk")))
-    full = curves.crossJoin(F.broadcast(grid))
+    grid = _literal_array(_grid_values(breaks if breaks is not None else default_breaks()))
+    cnt = F.col("n_event") + F.col("n_censor")
+    covered = events.select(*by, cnt.alias("cnt"),
+                            F.explode(F.filter(grid, lambda b: b <= F.col("time"))).alias("break"))
+    at = covered.groupBy(*by, "break").agg(F.sum("cnt").alias("at_risk"))
+    full = events.select(*by).distinct().select(*by, F.explode(grid).alias("break"))
     return (full.join(at, on=[*by, "break"], how="left")
             .select(*by, F.col("break").alias("time"),
                     F.coalesce(F.col("at_risk"), F.lit(0)).cast("long").alias("n_risk")))
@@ -186,17 +190,19 @@ def at_horizons(curve: DataFrame, by: Sequence[str], horizons: Sequence[float])
 
     At horizon ``h`` the values are those of the last curve row with
     ``time <= h`` (1, 1, 1 before the first row); ``n_risk`` counts rows with
-    time >= h.
+    time >= h.  Each curve row emits the horizons it reaches or precedes, and
+    two aggregations per curve and horizon pick the values; the horizons are
+    a short literal array.
     """
-    spark = curve.sparkSession
-    grid = _breaks_frame(spark, horizons, "horizon")
-    curves = curve.select(*by).distinct().crossJoin(F.broadcast(grid))
-    past = (curve.join(F.broadcast(grid), F.col("time") <= F.col("horizon"))
+    grid = _literal_array(_grid_values(horizons))
+    past = (curve.select(*by, "time", "surv", "lower", "upper",
+                         F.explode(F.filter(grid, lambda h: h >= F.col("time"))).alias("horizon"))
             .groupBy(*by, "horizon")
             .agg(F.max_by(F.struct("surv", "lower", "upper"), F.col("time")).alias("p")))
-    ahead = (curve.join(F.broadcast(grid), F.col("time") >= F.col("horizon"))
-             .groupBy(*by, "horizon")
-             .agg(F.sum(F.col("n_event") + F.col("n_censor")).alias("n_risk")))
+    ahead = (curve.select(*by, (F.col("n_event") + F.col("n_censor")).alias("cnt"),
+                          F.explode(F.filter(grid, lambda h: h <= F.col("time"))).alias("horizon"))
+             .groupBy(*by, "horizon").agg(F.sum("cnt").alias("n_risk")))
+    curves = curve.select(*by).distinct().select(*by, F.explode(grid).alias("horizon"))
     return (curves.join(past, on=[*by, "horizon"], how="left")
             .join(ahead, on=[*by, "horizon"], how="left")
             .select(*by, "horizon",
