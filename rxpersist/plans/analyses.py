@@ -34,7 +34,7 @@ from rxpersist.operators import cohort as co
 from rxpersist.operators import episodes as ep
 from rxpersist.operators import logrank as lr
 from rxpersist.operators import survival as sv
-from rxpersist.plans.settings import distinct_graces, settings_frame, small_side
+from rxpersist.plans.settings import MAX_GRACE_COLUMNS, distinct_graces, settings_frame, small_side
 
 CURVE_KEY = ["scenario_id", "strata"]
 
@@ -56,16 +56,20 @@ def cohort_by_grace(fills: DataFrame, demographics: DataFrame, grace_days: int =
 def episodes_by_grace(daily: DataFrame, graces: DataFrame, units_per_day: float = 2) -> DataFrame:
     """Episodes for every grace period of a one-column ``grace_days`` table.
 
-    Up to a few dozen distinct grace periods share one ordered pass over the
-    daily rows; beyond that the daily rows are crossed with the (size-checked)
-    grace table and each period gets its own pass.
+    The grace periods come from a settings table (a parameter list, checked
+    for size before it is read).  Up to a few dozen share one ordered pass
+    over the daily rows; a longer list runs in chunks of that size whose
+    results are stacked, so any number of grace periods is handled exactly.
     """
     values = distinct_graces(graces)
-    if values is not None:
-        return ep.episodes_for_graces(daily, values, units_per_day)
-    keys = ("grace_days", "person_id", "drug")
-    crossed = daily.crossJoin(small_side(graces.select("grace_days").distinct()))
-    return ep.build_episodes(crossed, F.col("grace_days"), units_per_day, keys)
+    if not values:
+        return ep.episodes_for_graces(daily, [0], units_per_day).where(F.lit(False))
+    chunks = [values[i:i + MAX_GRACE_COLUMNS] for i in range(0, len(values), MAX_GRACE_COLUMNS)]
+    parts = [ep.episodes_for_graces(daily, chunk, units_per_day) for chunk in chunks]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def settings_cohort_counts(daily: DataFrame, demographics: DataFrame, settings: DataFrame,

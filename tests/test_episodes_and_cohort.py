@@ -140,3 +140,15 @@ def test_one_pass_over_graces_equals_separate_builds(spark, request, which):
         alone = ep.build_episodes(daily, g).select(F.lit(g).alias("grace_days"), "*")
         mine = together.where(F.col("grace_days") == g)
         assert mine.exceptAll(alone).count() == 0 and alone.exceptAll(mine).count() == 0
+
+
+def test_grace_periods_in_chunks_equal_one_pass(spark, small_dir, monkeypatch):
+    from rxpersist.plans import jobs
+    daily = an.prepared_daily(jobs.current_fills(spark, small_dir))
+    graces = spark.createDataFrame([(g,) for g in (0, 30, 60, 90, 180)], "grace_days int")
+    whole = an.episodes_by_grace(daily, graces)
+    monkeypatch.setattr(an, "MAX_GRACE_COLUMNS", 2)
+    chunked = an.episodes_by_grace(daily, graces)
+    assert whole.exceptAll(chunked).count() == 0 and chunked.exceptAll(whole).count() == 0
+    empty = an.episodes_by_grace(daily, graces.where("grace_days < 0"))
+    assert empty.count() == 0 and empty.columns == whole.columns
