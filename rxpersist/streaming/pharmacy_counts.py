@@ -62,5 +62,10 @@ def start_late_rows(raw_stream: DataFrame, late_root: str, checkpoint: str,
 
 
 def current(spark: SparkSession, sink_root: str) -> DataFrame:
-    latest = changelog.latest_rows(changelog.read_log(spark, sink_root, COUNT_SCHEMA), KEY)
+    latest = changelog.current_rows(spark, sink_root, COUNT_SCHEMA, KEY)
     return latest.select(*KEY, "fills")
+
+
+def compact(spark: SparkSession, sink_root: str) -> str | None:
+    """Fold the sink's logged batches into a new base snapshot (safe to run between micro-batches)."""
+    return changelog.compact(spark, sink_root, COUNT_SCHEMA, KEY)
