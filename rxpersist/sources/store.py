@@ -103,10 +103,13 @@ def publish(df: DataFrame, path: str, partition_by: list[str] | None = None) ->
 
     Later steps read the stored rows instead of recomputing them, which cuts
     the lineage: a lost executor costs a re-read of files, not a rerun of
-    the plan that produced them.  Columns come back in ``df``'s order.
+    the plan that produced them.  Columns come back in ``df``'s order and
+    with ``df``'s types.
     """
     write_table(df, path, partition_by=partition_by)
-    return df.sparkSession.read.parquet(path).select(*df.columns)
+    # Read with the written schema: partition columns would otherwise come
+    # back with inferred types (a bigint key as int).
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def write_version(df: DataFrame, root: str, number: int, partition_by: list[str] | None = None) -> str:

@@ -115,3 +115,11 @@ def test_incremental_cohort_equals_full_rebuild(spark, odd_dir, tmp_path):
     full = an.cohort_by_grace(fl.current_fills(raw), demo, 90)
     assert result.count() == full.count()
     assert result.exceptAll(full).count() == 0 and full.exceptAll(result).count() == 0
+
+
+def test_publish_keeps_partition_column_types(spark, tmp_path):
+    from rxpersist.sources import store
+    df = spark.createDataFrame([(1, "a", 0.5), (2, "b", 1.5)], "scenario_id bigint, strata string, v double")
+    back = store.publish(df, str(tmp_path / "t"), partition_by=["scenario_id"])
+    assert back.schema == df.schema
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
