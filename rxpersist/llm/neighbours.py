@@ -3,7 +3,8 @@
 Every vector is turned by one random rotation and kept as its signs, packed to a bit per
 dimension, with two correction numbers.  The signs estimate the inner product with a query
 without bias, and the second number bounds the error (Gao and Long, RaBitQ, 2024).  A
-candidate is compared exactly only when its upper bound reaches the k-th best lower bound.
+query is first compared exactly with its k best estimates; after that, a candidate is compared
+only when its upper bound reaches the k-th best score.
 
 Vectors and queries are dealt into blocks of bounded size by a hash of their id.  Each block
 of queries meets each block of vectors once, and only the k best of a meeting leave it.
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 BLOCK, QUERY_BLOCK = 16_384, 1_024
 #: Standard deviations of the estimate's error that the bounds allow for.
-BOUND = 3.5
+BOUND = 2.0
 
 
 def usable(vector: Column) -> Column:
@@ -51,10 +52,12 @@ def search(ids: np.ndarray, vectors: np.ndarray, codes: tuple, query_ids: np.nda
         part = queries[start:start + 128]
         estimates = ((part @ turn).astype(np.float32) @ signs.T) * factor
         for query_id, query, estimate in zip(query_ids[start:start + 128], part, estimates):
-            slack = error * np.sqrt((query ** 2).sum()) + 1e-6
-            low = np.where(ids == query_id, -np.inf, estimate - slack)
-            level = np.partition(low, -k)[-k] if len(low) > k else -np.inf
-            near = np.flatnonzero((estimate + slack >= level) & (ids != query_id))
+            estimate = np.where(ids == query_id, -np.inf, estimate)
+            level = -np.inf
+            if len(ids) > k:
+                level = (vectors[np.argpartition(estimate, -k)[-k:]] @ query).min() - 1e-9
+            near = np.flatnonzero(estimate + error * np.sqrt((query ** 2).sum()) >= level)
+            near = near[(vectors[near] @ query >= level) & (ids[near] != query_id)]
             score = (vectors[near] * query).sum(1)
             best = np.lexsort((ids[near], -score))[:k]
             yield int(query_id), ids[near[best]], score[best]
