@@ -344,18 +344,25 @@ def persistence_explorer(spark: SparkSession, data_dir: str, grace_days: int = 3
     return out["curves"].select(*CURVE_OUT)
 
 
-def run_sweep(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> dict[str, DataFrame]:
+def run_sweep(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+              names=("curves", "risk_tables", "tests")) -> dict[str, DataFrame]:
     """The whole sensitivity sweep: every valid scenario in one plan.
 
     Invalid scenarios are quarantined with their reason.  Curves are written
-    partitioned by ``scenario_id``; risk tables and tests per scenario.
-    Returns the written tables by name.
+    partitioned by ``scenario_id``; risk tables and tests per scenario.  A
+    scenario with an empty cohort has a test with 0 degrees of freedom and no
+    statistic.  Writes the outputs in ``names`` and returns them by name.
     """
     root = _root(spark, "persistence-sweep", out_dir)
     validated = _validated_scenarios(spark, data_dir, root)
     settings = st.scenario_settings(validated)
     analysis = an.run_settings(current_fills(spark, data_dir), demographics(spark, data_dir), settings)
-    return _outputs(analysis, root, partition_by=["scenario_id"])
+    out = _outputs(analysis, root, [n for n in names if n != "tests"], partition_by=["scenario_id"])
+    if "tests" in names:
+        tests = an.Analysis(spark.read.parquet(f"{root}/events")).tests()
+        tests = settings.select("scenario_id").join(tests, "scenario_id", "left").fillna(0, ["df"])
+        out["tests"] = store.publish(tests.repartition(1), f"{root}/tests")
+    return out
 
 
 def persistence_sweep(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -365,13 +372,13 @@ def persistence_sweep(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def sweep_tests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Log-rank test and p-value for every valid scenario."""
-    tests = run_sweep(spark, data_dir, out_dir)["tests"]
+    tests = run_sweep(spark, data_dir, out_dir, ("tests",))["tests"]
     return tests.select("scenario_id", "chisq", "df", "p_value", "p_label")
 
 
 def sweep_risk_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Risk tables for every valid scenario."""
-    return run_sweep(spark, data_dir, out_dir)["risk_tables"].select("scenario_id", "strata", "time", "n_risk")
+    return run_sweep(spark, data_dir, out_dir, ("risk_tables",))["risk_tables"].select("scenario_id", "strata", "time", "n_risk")
 
 
 def _validated_scenarios(spark: SparkSession, data_dir: str, root: str) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import re
+import shutil
 import tempfile
 import uuid
 
@@ -46,12 +49,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
     The cluster names it in ``spark.checkpoint.dir``; it must be on storage
-    every executor can reach.  Only when it is unset (a local session, as in
-    tests) a fresh local folder is taken.
+    every executor can reach.  A local session, as in tests, may leave it unset
+    and gets a fresh local folder; on a cluster that is an error, because each
+    executor would write to its own disk.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not configured and not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     if not configured:
         configured = tempfile.mkdtemp(prefix="rxpersist-ckpt-")
         spark.conf.set("spark.checkpoint.dir", configured)
@@ -64,3 +70,10 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh path under the shared checkpoint folder for one run's tables."""
     base = checkpoint_dir(spark)
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors, for clusters where it isn't installed on every machine."""
+    parent, name = os.path.split(os.path.dirname(os.path.abspath(__file__)))
+    archive = shutil.make_archive(os.path.join(tempfile.mkdtemp(prefix="rxpersist-code-"), name), "zip", parent, name)
+    spark.sparkContext.addPyFile(archive)

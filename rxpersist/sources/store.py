@@ -35,20 +35,25 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     return path
 
 
-def _versions(spark: SparkSession, root: str) -> list[int]:
+def complete_folders(spark: SparkSession, root: str, prefix: str) -> list[int]:
+    """Numbers of the folders ``<prefix><number>`` under ``root`` whose write is complete, ascending."""
     fs, hpath, jvm = _fs(spark, root)
     if not fs.exists(hpath):
         return []
     found = []
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()
-        if name.startswith("v") and name[1:].isdigit():
+        if name.startswith(prefix) and name[len(prefix):].isdigit():
             marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
             if fs.exists(marker):
-                found.append(int(name[1:]))
+                found.append(int(name[len(prefix):]))
     return sorted(found)
 
 
+def _versions(spark: SparkSession, root: str) -> list[int]:
+    return complete_folders(spark, root, "v")
+
+
 def current_version_path(spark: SparkSession, root: str) -> str | None:
     versions = _versions(spark, root)
     if not versions:

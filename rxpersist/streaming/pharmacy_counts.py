@@ -5,11 +5,11 @@ fill date; late rows go to a side table instead of the counts.  Counts are
 distinct dispensing ids per pharmacy and day, so copies and corrections of
 one record count once.
 
-State stays bounded: de-duplication keys live until the watermark on
-``recorded_at`` has moved well past them (a record cannot count after its
-31-day window anyway), and the count per pharmacy and day is a single merged
-number -- the busy mail-order pharmacy is spread over tasks by the
-de-duplication key and combined by the partial aggregation.
+Rows may reach the stream in any order and any time after they were recorded:
+de-duplication is exact and has no watermark, so no row is dropped for coming
+late.  Its keys stay in the state store on disk.  The busy mail-order pharmacy
+is spread over tasks by the de-duplication key and combined by the partial
+aggregation.
 """
 
 from __future__ import annotations
@@ -22,7 +22,6 @@ from rxpersist.functions.dates import utc_midnight_micros
 from rxpersist.streaming import changelog
 
 LATE_AFTER_DAYS = 31
-WATERMARK_DELAY = "32 days"
 COUNT_SCHEMA = "pharmacy_id bigint, disp_date date, fills bigint"
 KEY = ["pharmacy_id", "disp_date"]
 
@@ -33,8 +32,7 @@ def is_late(late_after_days: int = LATE_AFTER_DAYS) -> Column:
 
 
 def pharmacy_count_changes(raw_stream: DataFrame) -> DataFrame:
-    on_time = raw_stream.withWatermark("recorded_at", WATERMARK_DELAY).where(~is_late())
-    ids = on_time.dropDuplicatesWithinWatermark(["pharmacy_id", "disp_date", "dispensing_id"])
+    ids = raw_stream.where(~is_late()).dropDuplicates(["pharmacy_id", "disp_date", "dispensing_id"])
     return ids.groupBy(*KEY).agg(F.count(F.lit(1)).cast("long").alias("fills"))
 
 
@@ -51,9 +49,7 @@ def start_counts(raw_stream: DataFrame, sink_root: str, checkpoint: str,
 def start_late_rows(raw_stream: DataFrame, late_root: str, checkpoint: str,
                     trigger: dict | None = None) -> StreamingQuery:
     """Late rows, once per distinct row, appended by the exactly-once file sink."""
-    cols = raw_stream.columns
-    late = (raw_stream.withWatermark("recorded_at", WATERMARK_DELAY).where(is_late())
-            .dropDuplicatesWithinWatermark(cols))
+    late = raw_stream.where(is_late()).dropDuplicates()
     writer = (late.writeStream.format("parquet").outputMode("append")
               .option("path", late_root).option("checkpointLocation", checkpoint))
     if trigger:
