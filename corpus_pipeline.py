@@ -38,7 +38,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
     """All documents, with keys, tokens and passwords masked."""
     masked = secret_scan.redact(docs)
     if "n_chars" in masked.columns:
-        masked = masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+        masked = masked.withColumn("n_chars", F.coalesce(F.length("text").cast(docs.schema["n_chars"].dataType), "n_chars"))
     return masked.select(*docs.columns)
 
 

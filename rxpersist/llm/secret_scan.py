@@ -131,8 +131,8 @@ def random_limits(docs: DataFrame, text_col: str = "text") -> list[float]:
     return limits
 
 
-def with_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """Add ``secrets``, every document's spans by start, then kind (an index into ``KINDS``).
+def with_secrets(docs: DataFrame, text_col: str = "text", name: str = "secrets") -> DataFrame:
+    """Add ``name``, every document's spans by start, then kind (an index into ``KINDS``).
 
     A NULL or empty text has none.  A random token that overlaps a known format is not listed again.
     """
@@ -142,19 +142,19 @@ def with_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
     rows = docs.withColumn("known__", known).withColumn("tokens__", spans(text, TOKEN, 3))
     loose = F.filter("tokens__", lambda t: ~F.exists("known__", lambda k: (k["start"] < t["end"]) & (t["start"] < k["end"]))
                      & (structure_p(t["found"]) > F.get(limits, band(t["found"]))))
-    return rows.withColumn("secrets", F.array_sort(F.concat("known__", loose))).drop("known__", "tokens__")
+    return rows.withColumn(name, F.array_sort(F.concat("known__", loose))).drop("known__", "tokens__")
 
 
 def redact(docs: DataFrame, mask: str = "[SECRET]", text_col: str = "text") -> DataFrame:
     """The documents with every secret replaced by ``mask``; other texts stay as they are, NULL too."""
     text = F.col(text_col)
-    cut = F.aggregate(F.col("secrets"), F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), lambda acc, s: F.struct(
+    cut = F.aggregate(F.col("secrets__"), F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), lambda acc, s: F.struct(
         F.greatest(acc["at"], s["end"]).alias("at"),
         F.when(s["start"] < acc["at"], acc["out"]).otherwise(F.concat(
             acc["out"], F.substring(text, acc["at"] + 1, s["start"] - acc["at"]), F.lit(mask))).alias("out")))
     clean = let(cut, lambda c: F.concat(c["out"], F.substring(text, c["at"] + 1, F.length(text))))
-    found = with_secrets(docs, text_col)
-    return found.withColumn(text_col, F.when(F.size("secrets") > 0, clean).otherwise(text)).drop("secrets")
+    found = with_secrets(docs, text_col, "secrets__")
+    return found.withColumn(text_col, F.when(F.size("secrets__") > 0, clean).otherwise(text)).drop("secrets__")
 
 
 def spans_text(secrets: Column) -> Column:
