@@ -7,16 +7,20 @@ before anything is joined.  Candidates must also be of similar length, meet earl
 both prefixes, and agree in the spread of their remaining shingles; then the whole sets are
 compared, once per pair.
 
+A bitmap of each set rules out most pairs that merely share a common passage: bits that
+differ are shingles that only one of the sets has (Sandes et al., Bitmap Filter, 2020).
+
 Equal sets are one class and join as one.  In a large group of near copies, each text is
-first compared with a few leaders of its group, and pairs that are connected by then are
-not compared again.  Every candidate pair between different groups is still compared, so
-the components are exact.
+first compared with one other per round: of the few leaders drawn for each of its shingles,
+the one whose bitmap is nearest.  Pairs that are connected by then are not compared again.  Every candidate pair between
+different groups is still compared, so the components are exact.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +35,10 @@ from rxpersist.sources.store import publish
 
 #: Rounds in which texts meet only the leaders of their groups.
 LEADER_ROUNDS = 2
+#: Leaders drawn for each shingle and round.
+LEADERS = 8
+#: 64-bit words in the bitmap of a set.
+BITMAP = 8
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -44,7 +52,7 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
 
 
 def sketch(docs: DataFrame, size: int, percent: int, id_col: str, text_col: str) -> DataFrame:
-    """Per document: ``n``, ``digest`` of its set, ``prefix`` (repeated shingles and places) and the ``shingles`` of candidates."""
+    """Per document: ``n``, ``digest`` of its set, repeated prefix shingles (``tokens``, ``places``), and ``shingles`` and ``bits`` of candidates."""
     blocks, ranges = in_blocks(docs, id_col, text_col)
 
     def keys(table: pa.Table) -> np.ndarray:
@@ -55,7 +63,7 @@ def sketch(docs: DataFrame, size: int, percent: int, id_col: str, text_col: str)
         sets = shingle_sets(column(left.column("text")), size)
         at = np.cumsum([0, *map(len, sets)])
         counts = counts_of(np.concatenate([np.empty(0, np.uint64), *sets]), ranges, right)
-        rows = {"n": [], "digest": [], "tokens": [], "places": [], "shingles": []}
+        rows = {"n": [], "digest": [], "tokens": [], "places": [], "shingles": [], "bits": []}
         for own, start in zip(sets, at):
             n = len(own)
             first = n - (percent * n + 99) // 100 + 1 if n else 0
@@ -67,19 +75,26 @@ def sketch(docs: DataFrame, size: int, percent: int, id_col: str, text_col: str)
             rows["tokens"].append(own[order[places]].view(np.int64))
             rows["places"].append(places.astype(np.int32))
             rows["shingles"].append(own.tobytes() if len(places) else None)
-        kinds = (pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary())
+            rows["bits"].append(bitmap(own) if len(places) else None)
+        kinds = (pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary(), pa.list_(pa.int64()))
         return pa.table([left.column("doc_id"), *(pa.array(v, k) for v, k in zip(rows.values(), kinds))], names=["doc_id", *rows])
 
     answers = repeated(blocks, ranges, keys)
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         lambda left, right: write(left, right) if len(left) else empty(),
-        "doc_id bigint, n bigint, digest binary, tokens array<bigint>, places array<int>, shingles binary")
+        "doc_id bigint, n bigint, digest binary, tokens array<bigint>, places array<int>, shingles binary, bits array<bigint>")
 
 
 def empty() -> pa.Table:
     return pa.table({"doc_id": pa.array([], pa.int64()), "n": pa.array([], pa.int64()), "digest": pa.array([], pa.binary()),
                      "tokens": pa.array([], pa.list_(pa.int64())), "places": pa.array([], pa.list_(pa.int32())),
-                     "shingles": pa.array([], pa.binary())})
+                     "shingles": pa.array([], pa.binary()), "bits": pa.array([], pa.list_(pa.int64()))})
+
+
+def bitmap(shingles: np.ndarray) -> np.ndarray:
+    """One bit for each of ``64 * BITMAP`` hash classes: whether the set has an odd number of shingles there."""
+    odd = np.bincount((shingles % np.uint64(64 * BITMAP)).astype(np.int64), minlength=64 * BITMAP) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
 def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -105,12 +120,26 @@ def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def possible(percent: int) -> Column:
-    """Length and positional filters on a pair that first meets at places ``i`` and ``j`` of its prefixes."""
+    """Length and positional filters on a pair that meets at places ``i`` and ``j`` of its prefixes.
+
+    What a pair can still share shrinks from place to place, so a similar pair passes where it first meets.
+    """
     wanted = (F.lit(percent) * (F.col("n") + F.col("m"))) / (100 + percent)
     rest = F.least(F.col("n") - F.col("i"), F.col("m") - F.col("j"))
     return (F.least("n", "m") * 100 >= F.greatest("n", "m") * percent) & (rest >= wanted - 1e-6)
 
 
+def apart() -> Column:
+    """Bits that differ between the bitmaps of a pair; each stands for a shingle that only one of them has."""
+    return reduce(Column.__add__, (F.bit_count(F.get("bits", F.lit(k)).bitwiseXOR(F.get("its_bits", F.lit(k)))) for k in range(BITMAP)))
+
+
+def alike(percent: int) -> Column:
+    """Bitmap filter: whether the shingles that are surely not shared leave enough for a similar pair."""
+    both = F.col("n") + F.col("m")
+    return (both - apart()) * (100 + percent) >= both * (2 * percent)
+
+
 def near_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every document's component of near copies: ``doc_id``, ``n_shingles`` and ``component_id``.
 
@@ -123,9 +152,9 @@ def near_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str =
     classes = sketches.where("n > 0").groupBy("digest").agg(F.min("doc_id").alias("id"))
     heads = sketches.join(classes.where("id IS NOT NULL").select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
     heads = heads.where("shingles IS NOT NULL").withColumnRenamed("doc_id", "id")
-    sets = publish(heads.select("id", "n", "tokens", "places", "shingles"), scratch_path(spark, "candidate-sets"))
-    postings = sets.select("id", "n", F.explode(F.arrays_zip("tokens", "places")).alias("p")).select(
-        F.col("p.tokens").alias("token"), "id", "n", F.col("p.places").alias("i"))
+    sets = publish(heads.select("id", "n", "tokens", "places", "shingles", "bits"), scratch_path(spark, "candidate-sets"))
+    postings = sets.select("id", "n", "bits", F.explode(F.arrays_zip("tokens", "places")).alias("p")).select(
+        F.col("p.tokens").alias("token"), "id", "n", F.col("p.places").alias("i"), "bits")
     shared = postings.groupBy("token").agg(F.count("*").alias("held")).where("held > 1").select("token")
     postings = publish(postings.join(shared, "token"), scratch_path(spark, "postings"))
 
@@ -133,26 +162,20 @@ def near_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str =
     for turn in range(LEADER_ROUNDS + 1):
         rows = postings if labels is None else postings.join(labels, F.col("id") == F.col("node"), "left").drop("node")
         rows = rows.withColumn("component", F.coalesce("component", "id") if labels is not None else F.col("id"))
+        its = {"id": "other", "n": "m", "i": "j", "component": "its", "bits": "its_bits"}
         if turn < LEADER_ROUNDS:
-            # The list's leader, and for the leader's own component the first member of another one.
-            lead = F.struct(F.xxhash64(F.lit(turn), "id").alias("h"), "id", "n", "i", "component")
-            firsts = rows.groupBy("token", "component").agg(F.min(lead).alias("lead"))
-            leads = firsts.groupBy("token").agg(F.min("lead").alias("lead"))
-            met = rows.join(leads, "token").where("component <> lead.component")
-            pairs = met.select("id", "n", "i", F.col("lead.id").alias("other"), F.col("lead.n").alias("m"), F.col("lead.i").alias("j"))
+            draw = F.xxhash64(F.lit(turn), "id")
+            leads = rows.groupBy("token", F.pmod(draw, F.lit(LEADERS)).alias("slot")).agg(F.min(F.struct(draw.alias("draw"), *its)).alias("lead"))
+            leads = leads.select("token", *(F.col(f"lead.{own}").alias(other) for own, other in its.items()))
+            met = rows.join(leads, "token").where("component <> its").where(possible(percent) & alike(percent))
+            nearest = F.min(F.struct((apart() / (F.col("n") + F.col("m"))).alias("apart"), "other"))
+            pairs = met.groupBy("id").agg(nearest.alias("best")).select("id", "best.other")
         else:
             mixed = rows.groupBy("token").agg(F.min("component").alias("c"), F.max("component").alias("d")).where("c <> d")
             rows = rows.join(mixed.select("token"), "token")
-            others = rows.select("token", F.col("id").alias("other"), F.col("n").alias("m"), F.col("i").alias("j"),
-                                 F.col("component").alias("its"))
-            pairs = rows.join(others, "token").where("id < other AND component <> its").drop("token", "component", "its")
-        # The first shared shingle of a pair stands first in both prefixes.
-        pairs = (pairs.where(F.least("n", "m") * 100 >= F.greatest("n", "m") * percent)
-                 .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"),
-                         F.when(F.col("id") < F.col("other"), F.struct("n", "m", "i", "j")).otherwise(
-                             F.struct(F.col("m").alias("n"), F.col("n").alias("m"), F.col("j").alias("i"), F.col("i").alias("j"))).alias("p"))
-                 .groupBy("a", "b").agg(F.min("p.n").alias("n"), F.min("p.m").alias("m"), F.min("p.i").alias("i"), F.min("p.j").alias("j"))
-                 .where(possible(percent)).select("a", "b"))
+            others = rows.select("token", *(F.col(own).alias(other) for own, other in its.items()))
+            pairs = rows.join(others, "token").where("id < other AND component <> its").where(possible(percent) & alike(percent))
+        pairs = pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         pairs = publish(pairs, scratch_path(spark, "pairs"))
