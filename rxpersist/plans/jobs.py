@@ -427,8 +427,9 @@ def ordered_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_preview(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The first ten current fills in person, drug, date order."""
-    return attach_demographics(spark, data_dir).orderBy(
-        "person_id", "drug", "disp_date", "dispensing_id").limit(n).select(
+    order = ["person_id", "drug", "disp_date", "dispensing_id"]
+    first = current_fills(spark, data_dir).orderBy(*order).limit(n)
+    return fl.attach_demographics(first, demographics(spark, data_dir)).orderBy(*order).limit(n).select(
         "person_id", "dispensing_id", "drug", "disp_date", "num_pack", "units_pack", "ddd_pack",
         "sex", "age_group")
 

@@ -92,16 +92,22 @@ def merge_dispensings(load: DataFrame, root: str, number: int | None = None) ->
 def merge_registry(patients: DataFrame, updates: DataFrame, root: str, as_of=None) -> DataFrame:
     """Apply the change feed to the stored registry at ``root`` and return the new snapshot.
 
-    The first load seeds the registry from ``patients``.  Applying a feed is
-    idempotent: the winning change per person already holds its values, so a
-    rerun writes an equal snapshot.
+    The first load seeds the registry from ``patients``.  The table keeps the
+    change that won for each person, deletes included, and a feed's changes
+    compete with it: a rerun writes an equal snapshot, and an old change that
+    arrives late neither undoes a newer one nor brings a deleted person back.
     """
     spark = patients.sparkSession
-    current = store.read_versioned(spark, root)
-    base = patients if current is None else current
-    merged = rg.apply_changes(base.select(*rg.REGISTRY_COLUMNS), updates, as_of=as_of)
-    path = store.commit_version(merged, root)
-    return spark.read.parquet(path).select(*rg.REGISTRY_COLUMNS)
+    if as_of is not None:
+        updates = updates.where(F.col("updated_at") <= F.lit(as_of).cast("timestamp"))
+    updates = updates.select(*rg.CHANGE_COLUMNS)
+    base = store.read_versioned(spark, root)
+    if base is None:
+        base = patients
+    else:
+        updates = updates.unionByName(base.where(F.col("op").isNotNull()).select(*rg.CHANGE_COLUMNS))
+    path = store.commit_version(rg.with_changes(base, updates).select(*rg.STORED_COLUMNS), root)
+    return rg.remaining(spark.read.parquet(path))
 
 
 EXTRACT_FILL_COLUMNS = ["file_name", "line_no", *ig.FIELDS]
@@ -111,18 +117,22 @@ def load_extract_lines(lines: DataFrame, root: str) -> DataFrame:
     """Parse extract lines once; quarantine malformed lines; add valid fills.
 
     The classified lines are written once (partitioned by outcome), and both
-    the quarantine and the fills table are read from that single pass.  The
-    fills table is keyed by ``file_name, line_no``: reloading a file replaces
-    its rows instead of adding them again.  Returns the fills of this load.
+    the quarantine and the fills table are read from that single pass.  Both
+    tables are keyed by ``file_name, line_no``: a reloaded line replaces its
+    earlier row in whichever table held it, so a repaired line leaves the
+    quarantine and a line that became malformed leaves the fills.  Returns the
+    fills of this load.
     """
     spark = lines.sparkSession
-    classified = ig.classify_lines(ig.one_per_line(lines)).where(F.col("kind") == "data").withColumn(
-        "outcome", F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit(QUARANTINE)))
+    outcome = (F.when(F.col("kind") != "data", "skipped").when(F.col("reason").isNull(), "valid")
+               .otherwise(QUARANTINE))
+    classified = ig.classify_lines(ig.one_per_line(lines)).withColumn("outcome", outcome)
     staged = store.publish(classified, store_path(root, "parsed"), partition_by=["outcome"])
+    key = ["file_name", "line_no"]
     bad = staged.where(F.col("outcome") == QUARANTINE).select("file_name", "line_no", "line", "reason")
-    store.merge_into(bad, store_path(root, "quarantine"), key=["file_name", "line_no"])
+    store.merge_into(bad, store_path(root, "quarantine"), key, replace_keys=staged)
     good = staged.where(F.col("outcome") == "valid").select(*EXTRACT_FILL_COLUMNS)
-    store.merge_into(good, store_path(root, "fills"), key=["file_name", "line_no"])
+    store.merge_into(good, store_path(root, "fills"), key, replace_keys=staged)
     return good
 
 
@@ -137,6 +147,22 @@ def completed_batches(spark: SparkSession, root: str) -> list[int]:
     return store.version_numbers(spark, store_path(root, "cohort"))
 
 
+def touched_persons(batch: DataFrame, previous: DataFrame | None, versions: DataFrame) -> DataFrame:
+    """Persons whose current fills a batch changed, given the stored versions before and after it.
+
+    Copies, stale versions and rows that were and stay invalid touch nobody; a fill that
+    moves to another person touches both.  Its arrival time alone doesn't count.
+    """
+    ids = batch.select("dispensing_id").distinct()
+    content = [c for c in fl.FILL_COLUMNS if c != "recorded_at"]
+    rows = stored_fills(versions).join(ids, "dispensing_id", "left_semi").select(*content, F.lit(1).alias("change"))
+    if previous is not None:
+        old = stored_fills(previous).join(ids, "dispensing_id", "left_semi")
+        rows = rows.unionByName(old.select(*content, F.lit(-1).alias("change")))
+    changed = rows.groupBy(*content).agg(F.sum("change").alias("change")).where(F.col("change") != 0)
+    return changed.select("person_id").distinct()
+
+
 def refresh_cohort(batch: DataFrame, demographics: DataFrame, root: str, batch_no: int,
                    grace_days: int = 90, window_from=co.STUDY_START, study_end=co.STUDY_END,
                    units_per_day: float = 2) -> DataFrame:
@@ -148,8 +174,7 @@ def refresh_cohort(batch: DataFrame, demographics: DataFrame, root: str, batch_n
     snapshot is complete.  Rerunning a batch after a stop overwrites its
     partial output from the same inputs, so nothing is lost or doubled.
 
-    A person is touched when a dispensing of the batch names them, or names
-    them in its stored version.  Only touched persons' current fills are read
+    Only persons whose current fills changed are touched: their fills are read
     back and rebuilt into episodes; every other person keeps their cohort
     rows.  Each person's cohort depends on that person's fills alone, so the
     result equals a full rebuild.
@@ -157,12 +182,8 @@ def refresh_cohort(batch: DataFrame, demographics: DataFrame, root: str, batch_n
     spark = batch.sparkSession
     versions_root, cohort_root = store_path(root, "versions"), store_path(root, "cohort")
     previous = stored_versions(spark, versions_root, batch_no - 1) if batch_no > 1 else None
-    ids = batch.select("dispensing_id").distinct()
-    touched = batch.select("person_id")
-    if previous is not None:
-        touched = touched.unionByName(previous.join(ids, "dispensing_id", "left_semi").select("person_id"))
-    touched = touched.distinct()
     versions = merge_dispensings(batch, versions_root, batch_no)
+    touched = store.publish(touched_persons(batch, previous, versions), f"{store_path(root, 'touched')}/v{batch_no:06d}")
     fills = stored_fills(versions).join(touched, "person_id", "left_semi")
     rebuilt = an.cohort_by_grace(fills, demographics, grace_days, window_from, None, study_end, units_per_day)
     old = None

@@ -10,7 +10,7 @@ from rxpersist.operators import fills as fl
 from rxpersist.operators import ingest as ig
 from rxpersist.plans import analyses as an
 from rxpersist.plans import loads as ld
-from rxpersist.sources import schemas
+from rxpersist.sources import schemas, store
 from rxpersist.sources.tables import read_table
 
 T0 = dt.datetime(2021, 1, 5, 12, 0)
@@ -99,6 +99,54 @@ def test_extract_lines(spark, tmp_path):
     assert reasons == {4: "disp_date", 5: "num_pack", 6: "person_id", 8: "drug", 9: "fields", 10: "num_pack"}
 
 
+def test_reloaded_lines_are_in_one_table(spark, tmp_path):
+    # Made-up lines: one is repaired, one breaks, one becomes blank, one stays.
+    good, bad = "10;P1;2021-01-05;A;1;60;15;7", "10;P1;2021-01-05;A;two;60;15;7"
+    root = str(tmp_path / "extract")
+    for texts in ((bad, good, good, good), (good, bad, "", good)):
+        rows = [("f1", 1, ig.HEADER), *(("f1", n, t) for n, t in enumerate(texts, start=2))]
+        ld.load_extract_lines(spark.createDataFrame(rows, schemas.EXTRACT_LINES), root)
+    held = {name: sorted(r.line_no for r in store.read_versioned(spark, f"{root}/{name}").collect())
+            for name in ("fills", "quarantine")}
+    assert held == {"fills": [2, 5], "quarantine": [3]}
+
+
+def test_old_registry_changes_lose_in_a_later_feed(spark, small_dir, tmp_path):
+    patients = read_table(spark, small_dir, "patients")
+    schema = read_table(spark, small_dir, "patient_updates").schema
+    a, b = (r.person_id for r in patients.orderBy("person_id").limit(2).collect())
+
+    def feed(*changes):
+        rows = [{"update_id": i, "person_id": p, "op": op, "region_code": region, "updated_at": dt.datetime(2025, month, 1)}
+                for i, p, op, region, month in changes]
+        return spark.createDataFrame([tuple(r.get(f) for f in schema.names) for r in rows], schema)
+
+    root = str(tmp_path / "registry")
+    ld.merge_registry(patients, feed((5, a, "update", "R05", 5), (6, b, "delete", None, 5)), root)
+    late = ld.merge_registry(patients, feed((1, a, "update", "R01", 2), (2, b, "update", "R01", 2)), root)
+    assert [r.region_code for r in late.where(F.col("person_id") == a).collect()] == ["R05"]
+    assert late.where(F.col("person_id") == b).count() == 0
+    back = ld.merge_registry(patients, feed((7, b, "insert", "R07", 6)), root)
+    assert [r.region_code for r in back.where(F.col("person_id") == b).collect()] == ["R07"]
+
+
+def test_only_changed_fills_touch_a_person(spark, tmp_path):
+    day = dt.timedelta(days=1)
+    rows = [(1, "P1", "2021-01-05", "A", 1, 60, 15, T0), (2, "P2", "2021-01-05", "A", 1, 60, 15, T0),
+            (3, "P3", "2021-01-05", "A", 0, 60, 15, T0), (4, "P4", "2021-01-05", "A", 1, 60, 15, T0)]
+    root = str(tmp_path / "versions")
+    before = ld.merge_dispensings(_raw(spark, rows), root)
+    batch = _raw(spark, [
+        rows[0],                                                      # a copy
+        (2, "P2", "2021-01-05", "A", 3, 60, 15, T0 - day),            # a stale version
+        (3, "P3", "2021-01-05", "A", -1, 60, 15, T0 + day),           # still invalid
+        (4, "P5", "2021-01-05", "A", 1, 60, 15, T0 + day),            # moves to another person
+        (6, "P6", "2021-01-05", "A", 1, 60, 15, T0),                  # new
+    ])
+    touched = ld.touched_persons(batch, before, ld.merge_dispensings(batch, root))
+    assert sorted(r.person_id for r in touched.collect()) == ["P4", "P5", "P6"]
+
+
 def test_incremental_cohort_equals_full_rebuild(spark, odd_dir, tmp_path):
     raw = read_table(spark, odd_dir, "dispensings")
     demo = fl.clean_demographics(read_table(spark, odd_dir, "patients"))
@@ -118,7 +166,6 @@ def test_incremental_cohort_equals_full_rebuild(spark, odd_dir, tmp_path):
 
 
 def test_publish_keeps_partition_column_types(spark, tmp_path):
-    from rxpersist.sources import store
     df = spark.createDataFrame([(1, "a", 0.5), (2, "b", 1.5)], "scenario_id bigint, strata string, v double")
     back = store.publish(df, str(tmp_path / "t"), partition_by=["scenario_id"])
     assert back.schema == df.schema
