@@ -54,12 +54,17 @@ def word_ids(tokenizer, text: str, known: dict[str, bytes]) -> bytes:
     return b"".join([known[w] for w in words])
 
 
+def plain_ids(ids: bytes, length: int) -> bytes:
+    """The ids of a piece as little-endian 32-bit numbers.  Pieces carry them compressed, as they are shuffled twice."""
+    return pa.decompress(ids, 4 * length, "zstd", asbytes=True)
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int = 0, capacity: int = CAPACITY,
                  with_ids: bool = False, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Tokenise every text, add ``end_id``, and cut what exceeds ``capacity``.
 
     Returns ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32`` and, if asked for, ``ids``
-    (little-endian 32-bit numbers).  NULL counts as empty: such a document is ``end_id`` alone.
+    (compressed, see :func:`plain_ids`).  NULL counts as empty: such a document is ``end_id`` alone.
     """
     end = np.array([end_id], "<u4").tobytes()
     with open(tokenizer_file, encoding="utf-8") as f:
@@ -75,7 +80,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int = 0, capacity
                 ids = word_ids(tokenizer, text, known) + end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     own = ids[at:at + 4 * capacity]
-                    for name, value in zip(schema.names, (doc, piece, at // 4, len(own) // 4, zlib.crc32(own), own)):
+                    kept = pa.compress(own, "zstd", asbytes=True) if with_ids else None
+                    for name, value in zip(schema.names, (doc, piece, at // 4, len(own) // 4, zlib.crc32(own), kept)):
                         rows[name].append(value)
             yield pa.RecordBatch.from_pydict({n: rows[n] for n in schema.names}, schema)
 
@@ -226,9 +232,22 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACIT
 
 
 def sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: ``sequence_id``, ``doc_ids`` in order of place, ``n_tokens`` and the joined ``ids``."""
+    """One row per sequence: ``sequence_id``, ``doc_ids`` in order of place, ``n_tokens`` and the joined ``ids``.
+
+    ``ids`` are little-endian 32-bit numbers.
+    """
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
-    return packed.groupBy("sequence_id").agg(parts.alias("parts")).select(
+    rows = packed.groupBy("sequence_id").agg(parts.alias("parts")).select(
         "sequence_id", F.col("parts.doc_id").alias("doc_ids"),
         F.aggregate("parts.length", F.lit(0).cast("bigint"), lambda a, x: a + x).alias("n_tokens"),
-        F.aggregate("parts.ids", F.lit(b""), lambda a, x: F.concat(a, x)).alias("ids"))
+        F.col("parts.length").alias("lengths"), F.col("parts.ids").alias("ids"))
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in (whole.slice(at, 512) for at in range(0, whole.num_rows, 512)):
+                joined = [b"".join(map(plain_ids, ids, lengths))
+                          for ids, lengths in zip(batch.column("ids").to_pylist(), batch.column("lengths").to_pylist())]
+                yield pa.record_batch([*batch.columns[:3], pa.array(joined, pa.binary())],
+                                      ["sequence_id", "doc_ids", "n_tokens", "ids"])
+
+    return rows.mapInArrow(join, "sequence_id bigint, doc_ids array<bigint>, n_tokens bigint, ids binary")
