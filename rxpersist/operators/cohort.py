@@ -106,3 +106,32 @@ def cohort_from_episodes(episodes: DataFrame, demographics: DataFrame, window_fr
     first = first_episode(windowed)
     with_demo = first.join(demographics.select("person_id", "sex", "age_group"), on="person_id", how="left")
     return add_followup(censor(with_demo, study_end)).select(*COHORT_COLUMNS)
+
+
+def with_first_pharmacy_kind(cohort: DataFrame, fills: DataFrame, pharmacies: DataFrame) -> DataFrame:
+    """Add ``kind``: the kind of pharmacy of the fill that starts each cohort row.
+
+    Of several fills on the first day, the lowest ``dispensing_id`` counts.  Rows whose first
+    fill names no known pharmacy are left out.
+    """
+    key = ["person_id", "drug", "start_date"]
+    first = (fills.withColumnRenamed("disp_date", "start_date").groupBy(*key)
+             .agg(F.min_by("pharmacy_id", "dispensing_id").alias("pharmacy_id")))
+    kinds = pharmacies.groupBy("pharmacy_id").agg(F.min(F.lower(F.trim("kind"))).alias("kind"))
+    return cohort.join(first, key).join(kinds.where(F.col("kind").isNotNull()), "pharmacy_id").drop("pharmacy_id")
+
+
+def switching(cohort: DataFrame, episodes: DataFrame, grace_days: int) -> DataFrame:
+    """Per drug: discontinued cohort rows, and how many switched to the other drug.
+
+    A row is switched when the person starts an episode of another drug between the day the
+    supply runs out and the end of the grace period, both included.
+    """
+    ended = cohort.where(F.col("disc") == 1).select("person_id", "drug", "end_date")
+    starts = episodes.select("person_id", F.col("drug").alias("other"), F.col("start_date").alias("other_start"))
+    within = F.col("other_start").between(F.date_sub("e.end_date", grace_days), F.col("e.end_date"))
+    met = ended.alias("e").join(
+        starts.alias("s"), (F.col("e.person_id") == F.col("s.person_id")) & (F.col("drug") != F.col("other")) & within, "left")
+    rows = met.groupBy("e.person_id", "drug").agg(F.max(F.col("other").isNotNull().cast("int")).alias("hit"))
+    return rows.groupBy("drug").agg(
+        F.count("*").alias("discontinued"), F.sum("hit").alias("switched"), F.avg("hit").alias("share"))

@@ -66,11 +66,6 @@ def current_fills(raw: DataFrame) -> DataFrame:
     return dispensing_versions(raw).where(F.col("reason").isNull()).select(*FILL_COLUMNS)
 
 
-def quarantined_fills(raw: DataFrame) -> DataFrame:
-    """Latest versions that were excluded, with the reason."""
-    return dispensing_versions(raw).where(F.col("reason").isNotNull())
-
-
 def clean_demographics(patients: DataFrame) -> DataFrame:
     """One row per person with canonical ``sex`` and ``age_group`` (or NULL)."""
     return patients.select(

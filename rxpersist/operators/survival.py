@@ -226,7 +226,3 @@ def approx_quartiles(df: DataFrame, by: Sequence[str], time: str = "time_months"
     q = F.percentile_approx(F.col(time).cast("double"), [0.25, 0.5, 0.75], accuracy)
     return kept.groupBy(*by).agg(F.count(F.lit(1)).cast("long").alias("n"), q.alias("q")).select(
         *by, "n", F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75"))
-
-
-def col_or_lit(value) -> Column:
-    return value if isinstance(value, Column) else F.lit(value)

@@ -182,12 +182,6 @@ def cohort_event_tables(cohort: DataFrame, groupings: Sequence[str] = GROUPINGS)
     return sv.event_table(labelled, CURVE_KEY, time="time_months", event="disc")
 
 
-def report_settings(spark: SparkSession, grace_days: int = 90, window_from=co.STUDY_START) -> DataFrame:
-    grace_days = ep.validate_grace(grace_days)
-    rows = [(i, grace_days, as_date(window_from), None, g) for i, g in enumerate(GROUPINGS)]
-    return settings_frame(spark, rows)
-
-
 def grouping_names(df: DataFrame) -> DataFrame:
     """Replace ``scenario_id`` 0, 1, 2 of the report by 'drug', 'drug_sex', 'drug_age'."""
     names = F.element_at(F.array(*[F.lit(GROUPING_NAMES[g]) for g in GROUPINGS]),
@@ -195,12 +189,6 @@ def grouping_names(df: DataFrame) -> DataFrame:
     return df.withColumn("grouping", names).drop("scenario_id")
 
 
-def persistence_report(fills: DataFrame, demographics: DataFrame, grace_days: int = 90,
-                       window_from=co.STUDY_START) -> Analysis:
-    """Batch study: one cohort, curves by drug, drug x sex and drug x age group."""
-    return run_settings(fills, demographics, report_settings(fills.sparkSession, grace_days, window_from))
-
-
 def episode_counts_by_grace(fills: DataFrame, graces: Sequence[int] = (0, 30, 60, 90, 180),
                             window_from=co.STUDY_START, study_end=co.STUDY_END,
                             units_per_day: float = 2) -> DataFrame:

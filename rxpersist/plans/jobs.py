@@ -331,6 +331,27 @@ def persistence_by_grace(spark: SparkSession, data_dir: str, grace_days: int = 3
     return out["curves"].select(*CURVE_OUT)
 
 
+def persistence_by_pharmacy_kind(spark: SparkSession, data_dir: str, grace_days: int = 90,
+                                 out_dir: str | None = None) -> DataFrame:
+    """Curves by drug and kind of pharmacy of the first fill, to see whether mail-order supply changes persistence.
+
+    A risk table per curve and one log-rank test across all curves are written too.
+    """
+    grace_days = ep.validate_grace(grace_days)
+    cohort = co.with_first_pharmacy_kind(_cohort(spark, data_dir, grace_days), current_fills(spark, data_dir),
+                                         read_table(spark, data_dir, "pharmacies"))
+    strata = F.concat(F.lit("drug="), F.col("drug"), F.lit(", kind="), F.col("kind"))
+    labelled = cohort.select(F.lit(0).cast("long").alias("scenario_id"), strata.alias("strata"), "time_months", "disc")
+    analysis = an.Analysis(sv.event_table(labelled, an.CURVE_KEY))
+    return _outputs(analysis, _root(spark, "persistence-by-kind", out_dir))["curves"].select(*CURVE_OUT)
+
+
+def switching_after_discontinuation(spark: SparkSession, data_dir: str, grace_days: int = 90) -> DataFrame:
+    """Per drug, the share of discontinued first episodes followed by a start of the other drug in the grace period."""
+    grace_days = ep.validate_grace(grace_days)
+    return co.switching(_cohort(spark, data_dir, grace_days), _episodes(spark, data_dir, grace_days), grace_days)
+
+
 def persistence_explorer(spark: SparkSession, data_dir: str, grace_days: int = 30,
                          years=(2020, 2024), group_by: str = "none",
                          out_dir: str | None = None) -> DataFrame:

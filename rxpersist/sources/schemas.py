@@ -91,16 +91,3 @@ SCHEMAS = {
     "scenarios": SCENARIOS,
     "customer": CUSTOMER,
 }
-
-# Current fills: one row per dispensing_id after de-duplication.
-FILLS = T.StructType([
-    T.StructField("dispensing_id", T.LongType()),
-    T.StructField("person_id", T.StringType()),
-    T.StructField("disp_date", T.DateType()),
-    T.StructField("drug", T.StringType()),
-    T.StructField("num_pack", T.IntegerType()),
-    T.StructField("units_pack", T.IntegerType()),
-    T.StructField("ddd_pack", T.IntegerType()),
-    T.StructField("pharmacy_id", T.LongType()),
-    T.StructField("recorded_at", T.TimestampType()),
-])

@@ -7,10 +7,12 @@ from types import SimpleNamespace
 
 import pytest
 
+from rxpersist.operators import episodes, fills
 from rxpersist.plans import jobs
 from rxpersist.session import checkpoint_dir
 from rxpersist.sources import store
-from rxpersist.streaming import changelog, pharmacy_counts
+from rxpersist.sources.schemas import DISPENSINGS
+from rxpersist.streaming import changelog, daily_totals, pharmacy_counts
 
 FILLS = "dispensing_id long, pharmacy_id long, disp_date date, recorded_at timestamp"
 
@@ -58,3 +60,18 @@ def test_cluster_without_shared_folder_is_an_error():
     context = SimpleNamespace(master="spark://host:7077", getConf=lambda: settings)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         checkpoint_dir(SimpleNamespace(conf=settings, sparkContext=context))
+
+
+def test_stream_and_batch_clean_drugs_alike(spark, tmp_path):
+    day, sent = dt.date(2021, 1, 5), dt.datetime(2021, 1, 5, 12)
+    # Made-up labels: plain, spaced, a non-breaking space, unknown, and a correction of the first.
+    labels = [(1, "A", 1), (2, " b\t", 1), (3, "A\u00a0", 1), (4, "C", 1), (1, "a", 2)]
+    raw = spark.createDataFrame([(i, "P1", day, drug, n, 60, 15, 7, sent + dt.timedelta(days=n), None) for i, drug, n in labels],
+                                DISPENSINGS)
+    source, sink = str(tmp_path / "in"), str(tmp_path / "out")
+    raw.write.parquet(source)
+    stream = spark.readStream.schema(DISPENSINGS).parquet(source)
+    daily_totals.start(stream, sink, str(tmp_path / "state"), {"availableNow": True}).awaitTermination()
+    batch = episodes.daily_totals(fills.current_fills(raw))
+    found = daily_totals.current(spark, sink)
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, batch.select(*found.columns).collect()))
