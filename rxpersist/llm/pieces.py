@@ -2,13 +2,14 @@
 
 A text starts as single characters.  Neighbours merge into vocabulary pieces, best score
 first, as in byte-pair encoding.  Every candidate merge is skipped when a keyed hash of the
-seed, the word, its variant and the place falls below the dropout rate.  So the same word
-gets several segmentations across the corpus, the same seed gives the same ones anywhere,
+seed, the document, the word's place in it and the merge falls below the dropout rate.  So a
+word is segmented anew wherever it stands, the same seed gives the same result anywhere,
 and rate 0 gives the standard encoding.  Skipping merges never loses a character, and
 characters outside the vocabulary become byte pieces, so decoding restores every text.
 
-Merges never cross the start of a word, so each distinct word and variant of a run of texts
-is segmented once, and all of them together: one step takes the best merge of every word.
+Merges never cross the start of a word, so all words of a run of texts are segmented
+together: one step takes the best merge of every word.  Without dropout, equal words are
+segmented once.
 """
 
 from __future__ import annotations
@@ -23,10 +24,8 @@ from pyspark.sql import functions as F
 from rxpersist.llm.words import column, mix, slices, utf8
 
 DROPOUT = 0.1
-#: Segmentations that a word can have in the corpus.
-VARIANTS = 4
 SPACE, NONE = "▁", np.int64(1) << 62
-RUN_BYTES = 1 << 22
+RUN_BYTES = 1 << 19
 
 
 class Vocabulary:
@@ -116,7 +115,7 @@ def encode(vocabulary: Vocabulary, texts: pa.Array, numbers: np.ndarray, dropout
            seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """Piece ids of all texts one after the other, and the n + 1 offsets of the texts.
 
-    ``numbers`` (one per text) choose the variants of its words.
+    ``numbers`` (one per text) and the places of its words key the draws.
     """
     data, at = utf8(texts)
     code = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
@@ -138,7 +137,7 @@ def encode(vocabulary: Vocabulary, texts: pa.Array, numbers: np.ndarray, dropout
     text = np.searchsorted(at, first, "right") - 1
     if dropout:
         drawn = mix(mix(numbers.astype(np.uint64) + np.uint64(seed))[text] + (first - at[text]).astype(np.uint64))
-        own = mix(own + np.uint64(seed)) + drawn % np.uint64(VARIANTS)
+        own = np.where(sizes > 1, mix(own + drawn), own)  # a single character has nothing to merge
     key, sample, word = np.unique(own, return_index=True, return_inverse=True)
     n = sizes[sample]
     source = np.repeat(first[sample] - np.cumsum(n) + n, n) + np.arange(n.sum())
