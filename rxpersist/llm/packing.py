@@ -8,8 +8,9 @@ the pieces of every length are then numbered and take their places by number.
 
 The fillings come from bin completion: take the longest piece left, enumerate the
 undominated ways to fill the rest of its sequence, and use the one with the least waste as
-often as the counts allow.  Branches are cut when the waste so far plus a lower bound for
-the rest cannot beat the best packing known, which at first is best-fit decreasing.
+often as the counts allow.  Branches are cut when the sequences so far plus a lower bound
+for the rest cannot beat the best packing known, which at first is best-fit decreasing;
+then the search goes back and tries the next filling.
 """
 
 from __future__ import annotations
@@ -31,9 +32,8 @@ from rxpersist.sources.store import publish
 
 CAPACITY = 2048
 CACHED_WORDS = 300_000
-#: Nodes searched for one filling, and descents that deviate once from the least waste.
-NODES = 400
-DESCENTS = 6
+#: Fillings tried before the search settles for the best packing found.
+NODES = 10_000
 
 Filling = tuple[int, ...]
 
@@ -130,64 +130,86 @@ def best_fit_decreasing(counts: np.ndarray, capacity: int) -> list[tuple[int, Fi
     return [x for fillings in open_by_room.values() for x in fillings]
 
 
-def fillings(counts: list[int], top: int, capacity: int) -> list[Filling]:
-    """Undominated sequences around the piece ``top``, least waste first.
+def fillings(counts: list[int], top: int, capacity: int) -> Iterator[Filling]:
+    """All undominated sequences around the piece ``top``, least waste first, then longest pieces first.
 
     A piece that fills the gap exactly dominates every other way to fill it, and a filling that
     leaves room for another piece is dominated by the one that uses it.
     """
-    found: list[tuple[int, Filling]] = []
-    budget = [NODES]
-
-    def extend(filling: Filling, gap: int, largest: int) -> bool:
-        budget[0] -= 1
-        length, tried = min(gap, largest), 0
-        while length > 0 and budget[0] > 0:
-            if counts[length] > filling.count(length):
-                tried += 1
-                if length == gap:
-                    found.append((0, (*filling, length)))
-                    return True
-                if extend((*filling, length), gap - length, length):
-                    return True
-                if tried >= 8:
-                    break
-            length -= 1
-        if not tried:
-            found.append((gap, filling))
-            return gap == 0
-        return False
-
-    extend((top,), capacity - top, top)
-    return [f for _, f in sorted(found, key=lambda x: (x[0], len(x[1])))[:2]] or [(top,)]
+    gap = capacity - top
+    left = lambda n: counts[n] - (n == top)
+    if not gap or gap <= top and left(gap) > 0:
+        yield (top, gap) if gap else (top,)
+        return
+    lengths = [n for n in range(min(gap, top), 0, -1) if left(n) > 0]
+    # Bit s of reach[i] tells whether pieces of lengths[i:] can add up to s, so no branch ends without a filling.
+    reach = [1]
+    for n in reversed(lengths):
+        sums, more, step = reach[-1], min(left(n), gap // n), 1
+        while more:
+            step = min(step, more)
+            sums |= sums << step * n
+            more, step = more - step, 2 * step
+        reach.append(sums & (2 << gap) - 1)
+    reach.reverse()
+
+    def exactly(i: int, rest: int, filling: Filling) -> Iterator[Filling]:
+        if not rest:
+            yield filling
+        while rest and reach[i] >> rest & 1:
+            n = lengths[i]
+            i += 1
+            for k in range(min(left(n), rest // n), 0, -1):
+                if reach[i] >> rest - k * n & 1:
+                    yield from exactly(i, rest - k * n, filling + (n,) * k)
+
+    for waste in range(gap + 1):
+        if reach[0] >> gap - waste & 1:
+            for filling in exactly(0, gap - waste, (top,)):
+                if not any(n <= waste and counts[n] > filling.count(n) for n in lengths):
+                    yield filling
 
 
 def bin_completion(counts: np.ndarray, capacity: int) -> list[tuple[int, Filling]]:
-    """Fillings and how many sequences use each, for the given number of pieces of each length."""
+    """Fillings and how many sequences use each, for the given number of pieces of each length.
+
+    Ends at the lower bound, when nothing is left to try, or after ``NODES`` fillings with the best packing so far.
+    """
     best = best_fit_decreasing(counts, capacity)
     fewest, least = sum(n for n, _ in best), lower_bound(counts, capacity)
-    for descent in range(DESCENTS):
-        if fewest <= least:
-            break
-        left, used, plan = counts.copy(), 0, []
-        step, top = 0, capacity
-        now = left.tolist()
-        while True:
-            while top and not now[top]:
-                top -= 1
-            if not top:
-                break
-            choices = fillings(now, top, capacity)
-            filling = choices[-1 if step == descent - 1 else 0]
+    now, used, plan = counts.tolist(), 0, []
+
+    def use(times: int, filling: Filling) -> None:
+        for x in filling:
+            now[x] -= times
+
+    tops = [max(np.flatnonzero(counts), default=0)]
+    levels = [fillings(now, int(tops[0]), capacity)]
+    nodes = 0
+    while levels and fewest > least and nodes < NODES:
+        filling = next(levels[-1], None)
+        if filling is None:
+            levels.pop()
+            tops.pop()
+        else:
+            nodes += 1
             times = min(now[x] // filling.count(x) for x in set(filling))
-            for x in filling:
-                now[x] -= times
-            used, step = used + times, step + 1
+            use(times, filling)
+            used += times
             plan.append((times, filling))
-            if step % 64 == 0 and used + lower_bound(np.array(now), capacity) >= fewest:
-                break
-        if not top and used < fewest:
-            best, fewest = plan, used
+            top = int(tops[-1])
+            while top and not now[top]:
+                top -= 1
+            if top and used + lower_bound(np.array(now), capacity) < fewest:
+                tops.append(top)
+                levels.append(fillings(now, top, capacity))
+                continue
+            if not top and used < fewest:
+                best, fewest = plan.copy(), used
+        if plan:
+            times, filling = plan.pop()
+            use(-times, filling)
+            used -= times
     return best
 
 
