@@ -1,7 +1,7 @@
 """Toxicity scores from a factorization machine over hashed terms.
 
 A text is the set of its words and word beginnings, hashed to ``2 ** HASH_BITS`` terms.
-The model adds one weight per term and, for each pair of terms in the text, the inner
+The model adds a weight for each telling term and, for each pair of terms in the text, the inner
 product of their factors.  So an insult beside a mention of a group can count for more
 than the two apart, which additive weights miss.
 
@@ -24,10 +24,14 @@ from rxpersist.llm.words import PUNCTUATION, column, distinct, runs, slices, utf
 HASH_BITS = 20
 HEAD_BYTES = 5
 SAMPLE = 20_000
-TERMS = 2_000
+#: Share of the texts that must use a term for it to get factors whatever its own use in the classes.
+COMMON = 0.01
+#: Terms that also get a weight, for their own difference between the classes, and the least difference.
+TELLING = 2_000
 LEAST_WORTH = 1.5
 FACTORS = 4
-STEPS = 150
+STEPS = 400
+BATCH = 256
 
 
 @dataclass
@@ -79,39 +83,46 @@ def _fit(sets: list[np.ndarray], labels: np.ndarray) -> Model:
     if not len(sets) or labels.min() == labels.max():
         share = float(np.clip(labels.mean(), 0.01, 0.99)) if len(sets) else 0.01
         return Model(np.zeros(size, np.int32), np.zeros(1), np.zeros((1, FACTORS)), float(np.log(share / (1 - share))))
-    ids, text = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    # Keep the terms whose use differs most between the classes, in standard errors of the log ratio.
-    on = np.bincount(ids, labels[text], size)
-    off = np.bincount(ids, 1 - labels[text], size)
+    sizes = np.array([len(s) for s in sets])
+    ids, at = np.concatenate(sets), np.append(0, np.cumsum(sizes))
+    # Terms whose use differs most between the classes, in standard errors of the log ratio, get weights and factors.
+    # Other common terms get factors only: they may matter together with another term.
+    on = np.bincount(ids[np.repeat(labels == 1, sizes)], minlength=size)
+    off = np.bincount(ids, minlength=size) - on
     rate = np.log((on + 0.5) / (labels.sum() + 1)) - np.log((off + 0.5) / ((1 - labels).sum() + 1))
     worth = np.abs(rate) / np.sqrt(1 / (on + 0.5) + 1 / (off + 0.5))
-    kept = np.flatnonzero(worth > LEAST_WORTH)
-    kept = kept[np.argsort(-worth[kept], kind="stable")[:TERMS]]
+    telling = np.flatnonzero(worth > LEAST_WORTH)
+    telling = telling[np.argsort(-worth[telling], kind="stable")[:TELLING]]
+    kept = np.append(telling, np.setdiff1d(np.flatnonzero(on + off >= COMMON * len(sets)), telling))
     slots = np.zeros(size, np.int32)
     slots[kept] = np.arange(1, len(kept) + 1)
 
-    col, row = slots[ids], text
-    row, col = row[col > 0], col[col > 0]
-    n, k = len(labels), len(kept) + 1
-    values = {"w": np.zeros(k), "v": rng.normal(0, 0.01, (k, FACTORS)), "b": np.array([np.log(labels.mean() / (1 - labels.mean()))])}
-    moments = {name: (np.zeros_like(x), np.zeros_like(x)) for name, x in values.items()}
-    summed = lambda index, x, size: np.stack([np.bincount(index, c, size) for c in x.T], 1)
+    # Row 0 of ``values`` has the weights, the others the factors.
+    ids, k, n = slots[ids], len(kept) + 1, len(sets)
+    values, bias = rng.normal(0, 0.02, (FACTORS + 1, k)), float(np.log(labels.mean() / (1 - labels.mean())))
+    values[0], values[:, 0] = 0, 0
+    decay = np.array([1e-5] + [1e-2] * FACTORS)[:, None]
+    m, s, order = np.zeros_like(values), np.zeros_like(values), np.empty(0, np.int64)
     for step in range(1, STEPS + 1):
-        w, v, b = values["w"], values["v"], values["b"]
-        total = summed(row, v[col], n)
-        own = summed(row, v[col] ** 2, n)
-        score = b + np.bincount(row, w[col], n) + 0.5 * (total ** 2 - own).sum(1)
-        error = (1 / (1 + np.exp(-np.clip(score, -30, 30))) - labels) / n
-        grads = {"w": np.bincount(col, error[row], k) + 1e-5 * w,
-                 "v": summed(col, error[row][:, None] * (total[row] - v[col]), k) + 1e-4 * v,
-                 "b": np.array([error.sum()])}
-        for name, g in grads.items():
-            m, s = moments[name]
-            m += 0.1 * (g - m)
-            s += 0.01 * (g * g - s)
-            values[name] = values[name] - 0.05 * (m / (1 - 0.9 ** step)) / (np.sqrt(s / (1 - 0.99 ** step)) + 1e-8)
-    values["w"][0], values["v"][0] = 0, 0
-    return Model(slots, values["w"], values["v"], float(values["b"][0]))
+        if len(order) < min(BATCH, n):
+            order = rng.permutation(n)
+        own, order = order[:BATCH], order[BATCH:]
+        col, row = np.concatenate([ids[at[i]:at[i + 1]] for i in own]), np.repeat(np.arange(len(own)), sizes[own])
+        row, col = row[col > 0], col[col > 0]
+        used = values[:, col]
+        total = np.stack([np.bincount(row, x, len(own)) for x in used])
+        alone = np.stack([np.bincount(row, x * x, len(own)) for x in used[1:]])
+        score = bias + total[0] + 0.5 * (total[1:] ** 2 - alone).sum(0)
+        error = (1 / (1 + np.exp(-np.clip(score, -30, 30))) - labels[own]) / len(own)
+        g = decay * values + np.stack([np.bincount(col, error[row], k)] + [
+            np.bincount(col, error[row] * (t[row] - x), k) for t, x in zip(total[1:], used[1:])])
+        g[0, len(telling) + 1:] = 0
+        m += 0.1 * (g - m)
+        s += 0.01 * (g * g - s)
+        rate = 0.02 * (1 - step / (STEPS + 1))
+        values -= rate * (m / (1 - 0.9 ** step)) / (np.sqrt(s / (1 - 0.99 ** step)) + 1e-8)
+        bias -= rate * float(error.sum())
+    return Model(slots, values[0], np.ascontiguousarray(values[1:].T), bias)
 
 
 def scores(texts: pa.Array, model: Model) -> np.ndarray:
