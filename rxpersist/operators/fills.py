@@ -8,6 +8,8 @@ canonical labels.  Every persistence job reads these two tables.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ FILL_COLUMNS = ["dispensing_id", "person_id", "disp_date", "drug", "num_pack",
 VALID_DRUGS = ("A", "B")
 
 
-def latest_per_dispensing(raw: DataFrame) -> DataFrame:
+def latest_per_dispensing(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per ``dispensing_id``: the latest version of the record.
 
     The latest ``recorded_at`` wins; on equal arrival the larger ``num_pack``
@@ -27,18 +29,19 @@ def latest_per_dispensing(raw: DataFrame) -> DataFrame:
     deterministic.  Exact copies collapse into one.  The reduction is a
     single aggregation with a map-side partial step, so a record re-sent many
     times is combined before the shuffle.  ``drug`` is trimmed and
-    upper-cased.
+    upper-cased before versions are compared.  With ``by`` it is the latest version
+    per ``dispensing_id`` and those columns.
     """
     order = F.struct(
         F.col("recorded_at"), F.col("num_pack"), F.col("units_pack"), F.col("ddd_pack"),
-        F.col("disp_date"), F.col("pharmacy_id"), F.col("person_id"), F.col("drug"),
+        F.col("disp_date"), F.col("pharmacy_id"), F.col("person_id"), clean_drug(F.col("drug")).alias("drug"),
     )
-    latest = raw.groupBy("dispensing_id").agg(F.max(order).alias("r"))
+    latest = raw.groupBy("dispensing_id", *by).agg(F.max(order).alias("r"))
     return latest.select(
-        "dispensing_id",
+        "dispensing_id", *by,
         F.col("r.person_id").alias("person_id"),
         F.col("r.disp_date").alias("disp_date"),
-        clean_drug(F.col("r.drug")).alias("drug"),
+        F.col("r.drug").alias("drug"),
         F.col("r.num_pack").alias("num_pack"),
         F.col("r.units_pack").alias("units_pack"),
         F.col("r.ddd_pack").alias("ddd_pack"),
@@ -56,9 +59,9 @@ def fill_problem(drug="drug", num_pack="num_pack", units_pack="units_pack"):
             .when(u.isNull(), F.lit("null_units_pack")))
 
 
-def dispensing_versions(raw: DataFrame) -> DataFrame:
+def dispensing_versions(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Latest version per dispensing with its exclusion reason (NULL if valid)."""
-    return latest_per_dispensing(raw).withColumn("reason", fill_problem())
+    return latest_per_dispensing(raw, by).withColumn("reason", fill_problem())
 
 
 def current_fills(raw: DataFrame) -> DataFrame:

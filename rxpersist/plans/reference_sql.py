@@ -21,16 +21,17 @@ STUDY_START = "DATE '2020-01-01'"
 STUDY_END = "DATE '2024-12-31'"
 
 _FILLS = r"""
+labelled_rows AS (
+  SELECT * REPLACE (upper(regexp_replace(drug, '^\s+|\s+$', '', 'g')) AS drug) FROM dispensings
+),
 versions AS (
-  SELECT dispensing_id, person_id, disp_date,
-         upper(regexp_replace(drug, '^\s+|\s+$', '', 'g')) AS drug,
-         num_pack, units_pack, ddd_pack, pharmacy_id, recorded_at,
+  SELECT dispensing_id, person_id, disp_date, drug, num_pack, units_pack, ddd_pack, pharmacy_id, recorded_at,
          row_number() OVER (
            PARTITION BY dispensing_id
            ORDER BY recorded_at DESC NULLS LAST, num_pack DESC NULLS LAST, units_pack DESC NULLS LAST,
                     ddd_pack DESC NULLS LAST, disp_date DESC NULLS LAST, pharmacy_id DESC NULLS LAST,
                     person_id DESC NULLS LAST, drug DESC NULLS LAST) AS rn
-  FROM dispensings
+  FROM labelled_rows
 ),
 fills AS (
   SELECT dispensing_id, person_id, disp_date, drug, num_pack, units_pack, ddd_pack, pharmacy_id, recorded_at
