@@ -45,6 +45,12 @@ def _anniversary(start: Column, months: Column) -> Column:
     return F.when(F.dayofmonth(shifted) != F.dayofmonth(start), F.date_add(shifted, 1)).otherwise(shifted)
 
 
+def whole_months(start: Column, end: Column) -> Column:
+    """Number of monthly anniversaries of ``start`` up to ``end`` (``end >= start``)."""
+    return ((F.year(end) - F.year(start)) * 12 + F.month(end) - F.month(start)
+            - F.when(F.dayofmonth(end) < F.dayofmonth(start), 1).otherwise(0))
+
+
 def months_elapsed(start: Column, end: Column) -> Column:
     """Fractional calendar months from ``start`` to ``end`` (``end >= start``).
 
@@ -53,11 +59,7 @@ def months_elapsed(start: Column, end: Column) -> Column:
     anniversary.  Unlike ``months_between``, which assumes 31-day months, a
     month of 28 days and one of 31 both count as one.
     """
-    whole = (
-        (F.year(end) - F.year(start)) * 12
-        + F.month(end) - F.month(start)
-        - F.when(F.dayofmonth(end) < F.dayofmonth(start), 1).otherwise(0)
-    )
+    whole = whole_months(start, end)
     last = _anniversary(start, whole)
     following = _anniversary(start, whole + 1)
     return whole + F.datediff(end, last) / F.datediff(following, last)

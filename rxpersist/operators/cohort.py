@@ -121,17 +121,23 @@ def with_first_pharmacy_kind(cohort: DataFrame, fills: DataFrame, pharmacies: Da
     return cohort.join(first, key).join(kinds.where(F.col("kind").isNotNull()), "pharmacy_id").drop("pharmacy_id")
 
 
-def switching(cohort: DataFrame, episodes: DataFrame, grace_days: int) -> DataFrame:
-    """Per drug: discontinued cohort rows, and how many switched to the other drug.
+def switched_rows(ended: DataFrame, episodes: DataFrame, grace_days: int) -> DataFrame:
+    """Whether each ended row ``switched``: ``person_id``, ``drug`` and the answer.
 
     A row is switched when the person starts an episode of another drug between the day the
     supply runs out and the end of the grace period, both included.
     """
-    ended = cohort.where(F.col("disc") == 1).select("person_id", "drug", "end_date")
+    ended = ended.select("person_id", "drug", "end_date")
     starts = episodes.select("person_id", F.col("drug").alias("other"), F.col("start_date").alias("other_start"))
     within = F.col("other_start").between(F.date_sub("e.end_date", grace_days), F.col("e.end_date"))
     met = ended.alias("e").join(
         starts.alias("s"), (F.col("e.person_id") == F.col("s.person_id")) & (F.col("drug") != F.col("other")) & within, "left")
-    rows = met.groupBy("e.person_id", "drug").agg(F.max(F.col("other").isNotNull().cast("int")).alias("hit"))
+    return met.groupBy("e.person_id", "drug").agg(F.bool_or(F.col("other").isNotNull()).alias("switched"))
+
+
+def switching(cohort: DataFrame, episodes: DataFrame, grace_days: int) -> DataFrame:
+    """Per drug: discontinued cohort rows, how many switched to the other drug, and their share."""
+    rows = switched_rows(cohort.where(F.col("disc") == 1), episodes, grace_days)
+    hit = F.col("switched").cast("int")
     return rows.groupBy("drug").agg(
-        F.count("*").alias("discontinued"), F.sum("hit").alias("switched"), F.avg("hit").alias("share"))
+        F.count("*").alias("discontinued"), F.sum(hit).alias("switched"), F.avg(hit).alias("share"))

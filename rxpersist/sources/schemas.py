@@ -65,6 +65,20 @@ DRUG_CATALOG = T.StructType([
     T.StructField("valid_to", T.DateType()),
 ])
 
+DRUG_DOSES = T.StructType([
+    T.StructField("dose_id", T.LongType()),
+    T.StructField("drug", T.StringType()),
+    T.StructField("valid_from", T.DateType()),
+    T.StructField("units_per_day", T.IntegerType()),
+])
+
+PATIENT_EXITS = T.StructType([
+    T.StructField("exit_id", T.LongType()),
+    T.StructField("person_id", T.StringType()),
+    T.StructField("exit_date", T.DateType()),
+    T.StructField("reason", T.StringType()),
+])
+
 SCENARIOS = T.StructType([
     T.StructField("scenario_id", T.LongType()),
     T.StructField("grace_days", T.IntegerType()),
@@ -88,6 +102,8 @@ SCHEMAS = {
     "extract_lines": EXTRACT_LINES,
     "pharmacies": PHARMACIES,
     "drug_catalog": DRUG_CATALOG,
+    "drug_doses": DRUG_DOSES,
+    "patient_exits": PATIENT_EXITS,
     "scenarios": SCENARIOS,
     "customer": CUSTOMER,
 }
