@@ -127,3 +127,19 @@ def write_version(df: DataFrame, root: str, number: int, partition_by: list[str]
 def version_numbers(spark: SparkSession, root: str) -> list[int]:
     """Numbers of the complete snapshots of a versioned table, ascending."""
     return _versions(spark, root)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder that this run wrote; what a stopped run left at ``target`` stays in a folder of its own."""
+    fs, path, jvm = _fs(spark, source)
+    goal = jvm.org.apache.hadoop.fs.Path(target)
+    if fs.exists(goal):
+        fs.rename(goal, jvm.org.apache.hadoop.fs.Path(goal.getParent(), f"_incomplete-{path.getName()}"))
+    if not fs.rename(path, goal):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run itself wrote."""
+    fs, own, _ = _fs(spark, path)
+    fs.delete(own, True)
