@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxpersist.llm import exact_dedup, license_scan, near_dedup, neighbours, packing, passages, pieces, secret_scan, sharding, toxicity
+from rxpersist.llm import exact_dedup, license_scan, merkle, near_dedup, neighbours, packing, passages, pieces, secret_scan, sharding, toxicity
 from rxpersist.sources.tables import read_table
 
 SHARDS = 24
@@ -91,3 +91,20 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of all documents without the 50-byte strings that earlier documents have."""
     return passages.removed(read_table(spark, data_dir, "documents")).drop("kept")
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in the hash tree of the corpus, and whether its proof holds.
+
+    To show that the proofs notice changes, a seventh of the documents, by a checksum of the id, are checked
+    as if ``n_chars`` had been raised by one.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    values = lambda n_chars: [F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text")]
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    leaves = docs.select("doc_id", "lang", merkle.row_hash(values(F.col("n_chars"))).alias("leaf"),
+                         F.when(changed, merkle.row_hash(values(F.col("n_chars") + 1))).alias("received"))
+    folded = merkle.fold(F.coalesce("received", "leaf"), F.col("path"))
+    proofs = merkle.with_proofs(leaves, "doc_id", "lang").withColumn("folded_root", folded)
+    return proofs.select("doc_id", "leaf", "subroot", "root", F.sha2(merkle.siblings(F.col("path")), 256).alias("proof_sha256"),
+                         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
