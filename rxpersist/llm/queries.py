@@ -10,7 +10,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxpersist.llm import exact_dedup, license_scan, merkle, near_dedup, neighbours, packing, passages, pieces, secret_scan, sharding, toxicity
+from rxpersist.llm import collocations, decontamination, exact_dedup, license_scan, merkle, near_dedup, neighbours, packing, passages, pieces, secret_scan, sharding, toxicity
+from rxpersist.session import scratch_path
+from rxpersist.sources.store import publish
 from rxpersist.sources.tables import read_table
 
 SHARDS = 24
@@ -108,3 +110,16 @@ def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     proofs = merkle.with_proofs(leaves, "doc_id", "lang").withColumn("folded_root", folded)
     return proofs.select("doc_id", "leaf", "subroot", "root", F.sha2(merkle.siblings(F.col("path")), 256).alias("proof_sha256"),
                          "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how many of its words lie in runs of ten words that a benchmark item has too, and which items."""
+    index = publish(decontamination.build_index(read_table(spark, data_dir, "documents")), scratch_path(spark, "postings"))
+    found = decontamination.overlap(index, decontamination.find(index, read_table(spark, data_dir, "benchmark")))
+    return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("bigint").alias("n_items"),
+                        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases per language whose words most belong together, among those that occur 30 times or more."""
+    return collocations.collocations(read_table(spark, data_dir, "documents"))

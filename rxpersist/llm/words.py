@@ -78,6 +78,17 @@ def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return values[first], first
 
 
+def word_spans(data: np.ndarray, at: np.ndarray, breaks: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """First byte and end of each word; words are parted by the bytes in ``breaks`` and the texts' offsets ``at``."""
+    gap = np.empty(len(data) + 1, bool)
+    gap[0], gap[1:] = True, breaks[data]
+    before = gap[:-1].copy()
+    before[at[:-1][at[:-1] < len(data)]] = True
+    first = np.flatnonzero(before & ~gap[1:])
+    after = np.append(before[1:], True)
+    return first, np.flatnonzero((after | np.append(gap[2:], True)) & ~gap[1:]) + 1
+
+
 def word_hashes(data: np.ndarray, at: np.ndarray, breaks: np.ndarray = SPACE,
                 heads: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray | None]:
     """Hash of each word, the n + 1 word offsets of the texts, and with ``heads`` the hash of each word's first bytes.
@@ -87,13 +98,7 @@ def word_hashes(data: np.ndarray, at: np.ndarray, breaks: np.ndarray = SPACE,
     if not len(data):
         return np.empty(0, np.uint64), np.zeros(len(at), np.int64), np.empty(0, np.uint64) if heads else None
     up, down = _powers(1 << max(21, int(len(data)).bit_length()))
-    gap = np.empty(len(data) + 1, bool)
-    gap[0], gap[1:] = True, breaks[data]
-    before = gap[:-1].copy()
-    before[at[:-1][at[:-1] < len(data)]] = True
-    first = np.flatnonzero(before & ~gap[1:])
-    after = np.append(before[1:], True)
-    last = np.flatnonzero((after | np.append(gap[2:], True)) & ~gap[1:]) + 1
+    first, last = word_spans(data, at, breaks)
     sums = np.empty(len(data) + 1, np.uint64)
     sums[0] = 0
     np.cumsum((LOWER[data].astype(np.uint64) + np.uint64(1)) * up[:len(data)], out=sums[1:])
