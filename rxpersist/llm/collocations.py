@@ -20,7 +20,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,6 +29,8 @@ from rxpersist.sources.store import publish
 
 LONGEST = 4
 TRIE_PHRASES = 4_000_000
+#: Pairs of a phrase and its next word that a task holds at once.
+PAIRS = 2 << 20
 #: Trie states in one row of counts.
 STATES = 1 << 15
 #: Blanks part words; punctuation and line ends part pieces, which phrases don't cross.
@@ -124,20 +125,28 @@ def _words(texts: pa.Array, langs: pa.Array) -> tuple[np.ndarray, ...]:
 def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.Array]]:
     for batch in batches:
         langs = column(batch.column(1))
-        for start, part in slices(column(batch.column(0)), 8 << 20):
+        for start, part in slices(column(batch.column(0))):
             yield part, langs.slice(start, len(part))
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
     """All words per language: ``key``, ``lang``, ``word`` and ``n``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, langs in _parts(batches):
-            keys, text, _, data, first, end = _words(part, langs)
-            found, at, n = np.unique(keys, return_index=True, return_counts=True)
-            raw = LOWER[data].tobytes()
-            words = pa.array([raw[a:b] for a, b in zip(first[at].tolist(), end[at].tolist())], pa.binary()).cast(pa.string())
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), langs.take(pa.array(text[at])).cast(pa.string()), words, pa.array(n)],
-                                             names=["key", "lang", "word", "n"])
+        for batch in batches:
+            found = []
+            for part, langs in _parts([batch]):
+                keys, text, _, data, first, end = _words(part, langs)
+                own, at, n = np.unique(keys, return_index=True, return_counts=True)
+                raw = LOWER[data].tobytes()
+                words = pa.array([raw[a:b] for a, b in zip(first[at].tolist(), end[at].tolist())], pa.binary())
+                found.append((own, n, langs.take(pa.array(text[at])), words))
+            if found:
+                keys, n, langs, words = zip(*found)
+                keys, at, own = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys.view(np.int64)), pa.concat_arrays(langs).take(pa.array(at)).cast(pa.string()),
+                     pa.concat_arrays(words).take(pa.array(at)).cast(pa.string()),
+                     pa.array(np.bincount(own, np.concatenate(n), len(keys)).astype(np.int64))], names=["key", "lang", "word", "n"])
 
     return texts.mapInArrow(count, "key bigint, lang string, word string, n bigint").groupBy("key", "lang", "word").agg(F.sum("n").alias("n"))
 
@@ -166,23 +175,53 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
             yield np.frombuffer(blob.as_buffer(), np.int32).astype(np.int64)
 
 
+def _summed(pairs: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs in order, with the sum of their numbers."""
+    order = np.argsort(pairs)
+    found, first = runs(pairs[order])
+    return found, np.add.reduceat(n[order].astype(np.int64), first) if len(found) else n[:0]
+
+
 def next_words(texts: DataFrame, trie: Trie, level: int, least: int) -> DataFrame:
     """Words that follow the phrases of ``level`` words at least ``least`` times: ``state`` and ``word``.
 
-    A task reports no more than ``least`` of each, so its numbers stay short.
+    Pairs of a state and a word are dealt into ranges by their hash.  A task packs its pairs into one value
+    per range, each once and with no more than ``least``, and the owner of the range adds them up.
     """
     sent = texts.sparkSession.sparkContext.broadcast(trie)
+    ranges = -(-(texts.agg(F.sum(F.octet_length("words"))).first()[0] or 1) // (4 * PAIRS))
+
+    def pack(held: list[np.ndarray]) -> pa.RecordBatch:
+        pairs, n = _summed(np.concatenate(held), np.ones(sum(map(len, held)), np.int64))
+        owner = (mix(pairs.view(np.uint64)) % np.uint64(ranges)).astype(np.int64)
+        order = np.argsort(owner, kind="stable")
+        pairs, n, (used, first) = pairs[order], np.minimum(n, least).astype(np.int32)[order], runs(owner[order])
+        ends = np.append(first, len(pairs))[1:]
+        return pa.RecordBatch.from_arrays([pa.array(used), *[
+            pa.array([v[a:b].tobytes() for a, b in zip(first.tolist(), ends.tolist())], pa.binary()) for v in (pairs, n)]],
+            names=["range", "pairs", "n"])
 
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
         for words in _rows(batches):
             place, state = next(found for i, found in enumerate(sent.value.levels(words), 1) if i == level)
             inside = place + level < len(words)
             after = words[place[inside] + level]
-            pairs, n = np.unique((state[inside] << 32 | after)[after > 0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(np.minimum(n, least).astype(np.int32))], names=["pair", "n"])
-
-    found = texts.mapInArrow(follow, "pair bigint, n int").groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    return found.select(F.shiftright("pair", 32).alias("state"), F.col("pair").bitwiseAND(0xFFFFFFFF).alias("word"))
+            held.append((state[inside] << 32 | after)[after > 0])
+            if sum(map(len, held)) > PAIRS:
+                yield pack(held)
+                held = []
+        if held:
+            yield pack(held)
+
+    def add(packs: pa.Table) -> pa.Table:
+        pairs, n = (np.concatenate([np.frombuffer(b.as_buffer(), t) for b in packs.column(c)]) for c, t in (("pairs", np.int64), ("n", np.int32)))
+        pairs, n = _summed(pairs, n)
+        pairs = pairs[n >= least]
+        return pa.table({"state": pairs >> 32, "word": pairs & 0xFFFFFFFF})
+
+    packs = texts.mapInArrow(follow, "range bigint, pairs binary, n binary")
+    return packs.groupBy("range").applyInArrow(add, "state bigint, word bigint")
 
 
 def frequencies(texts: DataFrame, trie: Trie, keys: np.ndarray) -> DataFrame:
