@@ -16,7 +16,7 @@ tries and passes of its own.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +29,8 @@ from rxpersist.sources.store import publish
 
 LONGEST = 4
 TRIE_PHRASES = 4_000_000
-#: Pairs of a phrase and its next word that a task holds at once.
-PAIRS = 2 << 20
+#: Words, or phrases with their next word, that a task holds before it reports them.
+HELD = 1 << 20
 #: Trie states in one row of counts.
 STATES = 1 << 15
 #: Blanks part words; punctuation and line ends part pieces, which phrases don't cross.
@@ -129,44 +129,86 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.Arr
             yield part, langs.slice(start, len(part))
 
 
-def word_counts(texts: DataFrame) -> DataFrame:
-    """All words per language: ``key``, ``lang``, ``word`` and ``n``."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for part, langs in _parts([batch]):
-                keys, text, _, data, first, end = _words(part, langs)
-                own, at, n = np.unique(keys, return_index=True, return_counts=True)
-                raw = LOWER[data].tobytes()
-                words = pa.array([raw[a:b] for a, b in zip(first[at].tolist(), end[at].tolist())], pa.binary())
-                found.append((own, n, langs.take(pa.array(text[at])), words))
-            if found:
-                keys, n, langs, words = zip(*found)
-                keys, at, own = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys.view(np.int64)), pa.concat_arrays(langs).take(pa.array(at)).cast(pa.string()),
-                     pa.concat_arrays(words).take(pa.array(at)).cast(pa.string()),
-                     pa.array(np.bincount(own, np.concatenate(n), len(keys)).astype(np.int64))], names=["key", "lang", "word", "n"])
-
-    return texts.mapInArrow(count, "key bigint, lang string, word string, n bigint").groupBy("key", "lang", "word").agg(F.sum("n").alias("n"))
+def _frequent(rows: DataFrame, values_of: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]], size: int, least: int) -> DataFrame:
+    """Numbers that ``values_of`` gives at least ``least`` times over all rows: ``value``, and about how often (``n``).
+
+    Values are dealt into ranges by their hash, for ``size`` of them in all.  A task packs its values into one
+    entry per range, each once and counted no further than ``least``; the owner of a range adds them up.
+    """
+    ranges = -(-size // HELD) or 1
+
+    def pack(held: list[np.ndarray]) -> pa.RecordBatch:
+        values, first = runs(np.sort(np.concatenate(held)))
+        n = np.minimum(np.diff(np.append(first, sum(map(len, held)))), least).astype(np.int32)
+        owner = (mix(values.view(np.uint64)) % np.uint64(ranges)).astype(np.int64)
+        order = np.argsort(owner, kind="stable")
+        used, first = runs(owner[order])
+        cuts = list(zip(first.tolist(), [*first[1:].tolist(), len(order)]))
+        return pa.RecordBatch.from_arrays([pa.array(used), *[pa.array([v[a:b].tobytes() for a, b in cuts], pa.binary())
+                                                             for v in (values[order], n[order])]], names=["range", "held", "n"])
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for values in values_of(batches):
+            held.append(values)
+            if sum(map(len, held)) > HELD:
+                yield pack(held)
+                held = []
+        if held:
+            yield pack(held)
+
+    def add(packs: pa.Table) -> pa.Table:
+        values, n = (np.concatenate([np.frombuffer(b.as_buffer(), t) for b in packs.column(c)]) for c, t in (("held", np.int64), ("n", np.int32)))
+        order = np.argsort(values)
+        values, first = runs(values[order])
+        n = np.add.reduceat(n[order].astype(np.int64), first) if len(values) else n.astype(np.int64)
+        return pa.table({"value": values[n >= least], "n": n[n >= least]})
+
+    return rows.mapInArrow(send, "range bigint, held binary, n binary").groupBy("range").applyInArrow(add, "value bigint, n bigint")
+
+
+def frequent_words(texts: DataFrame, least: int) -> np.ndarray:
+    """Hashes of the words (with their language) that occur ``least`` times, the most frequent first."""
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    found = _frequent(texts, lambda batches: (_words(part, langs)[0].view(np.int64) for part, langs in _parts(batches)), size // 6, least)
+    return found.toArrow().sort_by([("n", "descending"), ("value", "ascending")]).column("value").to_numpy().view(np.uint64)
+
+
+NUMBERED_SCHEMA = "words binary, names array<struct<key: bigint, lang: string, word: string>>, totals array<struct<lang: string, n: bigint>>"
 
 
 def numbered(texts: DataFrame, keys: np.ndarray) -> DataFrame:
-    """The texts as numbers of the words in ``keys``; a 0 stands for other words and for the end of a piece."""
+    """The texts as numbers of the words in ``keys``; a 0 stands for other words and for the end of a piece.
+
+    Every run of texts also gives the ``names`` of words that its task hasn't named yet, and how many words
+    it has per language (``totals``).
+    """
     order = np.argsort(keys)
     sent = texts.sparkSession.sparkContext.broadcast((keys[order], (order + 1).astype(np.int32)))
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, numbers = sent.value
+        named = np.zeros(len(known), bool)
         for part, langs in _parts(batches):
-            own, _, last, *_ = _words(part, langs)
-            at = np.minimum(np.searchsorted(known, own), len(known) - 1)
+            own, text, last, data, first, end = _words(part, langs)
+            at = np.minimum(np.searchsorted(known, own), len(known) - 1) if len(known) else np.zeros(len(own), np.int64)
+            hit = known[at] == own if len(known) else np.zeros(len(own), bool)
             out = np.zeros(len(own) + int(last.sum()), np.int32)
-            out[np.arange(len(own)) + np.cumsum(last) - last] = np.where(known[at] == own, numbers[at], 0)
+            out[np.flatnonzero(hit) + (np.cumsum(last) - last)[hit]] = numbers[at[hit]]
             out = out[(out > 0) | np.append(True, out[:-1] > 0)[:len(out)]]
-            yield pa.RecordBatch.from_arrays([pa.array([out.tobytes()], pa.binary())], names=["words"])
+            raw, names = LOWER[data].tobytes(), []
+            new, place = np.unique(at[hit], return_index=True)
+            for word, i in zip(new[~named[new]].tolist(), np.flatnonzero(hit)[place[~named[new]]].tolist()):
+                names.append({"key": int(known[word:word + 1].view(np.int64)[0]), "lang": langs[text[i]].as_py(), "word": raw[first[i]:end[i]].decode()})
+            named[new] = True
+            counts = langs.take(pa.array(text)).value_counts().to_pylist()
+            totals = [{"lang": c["values"], "n": c["counts"]} for c in counts]
+            schema = pa.schema([("words", pa.binary()),
+                                ("names", pa.list_(pa.struct([("key", pa.int64()), ("lang", pa.string()), ("word", pa.string())]))),
+                                ("totals", pa.list_(pa.struct([("lang", pa.string()), ("n", pa.int64())])))])
+            yield pa.RecordBatch.from_pylist([{"words": out.tobytes(), "names": names, "totals": totals}], schema)
 
-    return texts.mapInArrow(number, "words binary")
+    return texts.mapInArrow(number, NUMBERED_SCHEMA)
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -175,53 +217,20 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
             yield np.frombuffer(blob.as_buffer(), np.int32).astype(np.int64)
 
 
-def _summed(pairs: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs in order, with the sum of their numbers."""
-    order = np.argsort(pairs)
-    found, first = runs(pairs[order])
-    return found, np.add.reduceat(n[order].astype(np.int64), first) if len(found) else n[:0]
-
-
 def next_words(texts: DataFrame, trie: Trie, level: int, least: int) -> DataFrame:
-    """Words that follow the phrases of ``level`` words at least ``least`` times: ``state`` and ``word``.
-
-    Pairs of a state and a word are dealt into ranges by their hash.  A task packs its pairs into one value
-    per range, each once and with no more than ``least``, and the owner of the range adds them up.
-    """
+    """Words that follow the phrases of ``level`` words at least ``least`` times: ``state`` and ``word``."""
     sent = texts.sparkSession.sparkContext.broadcast(trie)
-    ranges = -(-(texts.agg(F.sum(F.octet_length("words"))).first()[0] or 1) // (4 * PAIRS))
 
-    def pack(held: list[np.ndarray]) -> pa.RecordBatch:
-        pairs, n = _summed(np.concatenate(held), np.ones(sum(map(len, held)), np.int64))
-        owner = (mix(pairs.view(np.uint64)) % np.uint64(ranges)).astype(np.int64)
-        order = np.argsort(owner, kind="stable")
-        pairs, n, (used, first) = pairs[order], np.minimum(n, least).astype(np.int32)[order], runs(owner[order])
-        ends = np.append(first, len(pairs))[1:]
-        return pa.RecordBatch.from_arrays([pa.array(used), *[
-            pa.array([v[a:b].tobytes() for a, b in zip(first.tolist(), ends.tolist())], pa.binary()) for v in (pairs, n)]],
-            names=["range", "pairs", "n"])
-
-    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for words in _rows(batches):
             place, state = next(found for i, found in enumerate(sent.value.levels(words), 1) if i == level)
             inside = place + level < len(words)
             after = words[place[inside] + level]
-            held.append((state[inside] << 32 | after)[after > 0])
-            if sum(map(len, held)) > PAIRS:
-                yield pack(held)
-                held = []
-        if held:
-            yield pack(held)
-
-    def add(packs: pa.Table) -> pa.Table:
-        pairs, n = (np.concatenate([np.frombuffer(b.as_buffer(), t) for b in packs.column(c)]) for c, t in (("pairs", np.int64), ("n", np.int32)))
-        pairs, n = _summed(pairs, n)
-        pairs = pairs[n >= least]
-        return pa.table({"state": pairs >> 32, "word": pairs & 0xFFFFFFFF})
+            yield (state[inside] << 32 | after)[after > 0]
 
-    packs = texts.mapInArrow(follow, "range bigint, pairs binary, n binary")
-    return packs.groupBy("range").applyInArrow(add, "state bigint, word bigint")
+    size = texts.agg(F.sum(F.octet_length("words"))).first()[0] or 0
+    return _frequent(texts, follow, size // 4, least).select(
+        F.shiftright("value", 32).alias("state"), F.col("value").bitwiseAND(0xFFFFFFFF).alias("word"))
 
 
 def frequencies(texts: DataFrame, trie: Trie, keys: np.ndarray) -> DataFrame:
@@ -273,18 +282,17 @@ def collocations(docs: DataFrame, least: int = 30, top: int = 2000, text_col: st
     is ``und``, and repeated rows count every time.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.coalesce(text_col, F.lit("")), F.coalesce(lang_col, F.lit("und")))
-    words = publish(word_counts(texts), scratch_path(spark, "words"))
+    texts = docs.select(F.coalesce(text_col, F.lit("")).alias("text"), F.coalesce(lang_col, F.lit("und")).alias("lang"))
     # Frequent words get small numbers, which keeps the trie dense.
-    frequent = words.where(F.col("n") >= least)
-    keys = frequent.select("key", "n").toArrow().sort_by([("n", "descending"), ("key", "ascending")]).column("key").to_numpy().view(np.uint64)
-    if not len(keys):
-        keys = np.zeros(1, np.uint64)
-    counts = phrase_counts(publish(numbered(texts, keys), scratch_path(spark, "numbered-texts")), keys, least, most=most)
-    return ranked(publish(counts, scratch_path(spark, "phrases")), words, frequent, top)
+    keys = frequent_words(texts, least)
+    numbers = publish(numbered(texts, keys), scratch_path(spark, "numbered-texts"))
+    counts = publish(phrase_counts(numbers.select("words"), keys, least, most=most), scratch_path(spark, "phrases"))
+    names = numbers.select(F.inline("names")).distinct()
+    totals = numbers.select(F.inline("totals")).groupBy("lang").agg(F.sum("n").alias("n"))
+    return ranked(counts, names, totals, top)
 
 
-def ranked(counts: DataFrame, words: DataFrame, frequent: DataFrame, top: int) -> DataFrame:
+def ranked(counts: DataFrame, names: DataFrame, totals: DataFrame, top: int) -> DataFrame:
     """Score, thin out, name and rank the counted phrases."""
     size = F.size("keys")
     long = counts.where(size > 1).select("keys", F.col("f").alias("a"), size.alias("size"))
@@ -298,10 +306,10 @@ def ranked(counts: DataFrame, words: DataFrame, frequent: DataFrame, top: int) -
         "a", "keys", "own", F.explode(F.sequence(F.lit(1), F.col("size") - F.col("own") + 1)).alias("from")).groupBy(
         F.slice("keys", F.col("from"), F.col("own")).alias("keys")).agg(F.max("a").alias("longer"))
     kept = scored.join(inside, "keys", "left").where("longer IS NULL OR 100 * CAST(longer AS DECIMAL(20, 0)) < 80 * CAST(a AS DECIMAL(20, 0))")
-    named = (kept.select("keys", F.posexplode("keys").alias("at", "key")).join(frequent.select("key", "lang", "word"), "key")
+    named = (kept.select("keys", F.posexplode("keys").alias("at", "key")).join(names, "key")
              .groupBy("keys").agg(F.first("lang").alias("lang"), F.array_sort(F.collect_list(F.struct("at", "word"))).alias("words")))
     named = named.select("keys", "lang", F.array_join("words.word", " ").alias("phrase"))
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     best = kept.select("keys", "a", "cut.*").join(named, "keys").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
-    return best.join(words.groupBy("lang").agg(F.sum("n").alias("n")), "lang").select(
+    return best.join(totals, "lang").select(
         "lang", F.col("rank").cast("bigint").alias("rank"), "phrase", "a", "l", "r", "n", F.col("score").cast("bigint").alias("score"))
