@@ -40,51 +40,63 @@ ROOT = 1
 
 
 class Trie:
-    """A double-array trie: state ``s`` goes on with word ``w`` to ``base[s] + w`` if ``check`` there is ``s``.
+    """A double-array trie: state ``s`` goes on with label ``c`` to ``base[s] + c`` if ``check`` there is ``s``.
 
-    State 0 is a dead end.  Words are numbers from 1.
+    State 0 is a dead end.  Words are numbers from 1 to ``words``, each read as two labels, its high and its
+    low half: with few different labels the children of many states fit between each other.
     """
 
-    def __init__(self):
-        self.base, self.check = np.zeros(2, np.int64), np.full(2, -1, np.int64)
+    def __init__(self, words: int):
+        self.half = (int(words).bit_length() + 1) // 2
+        self.base, self.check, self.size = np.zeros(2, np.int32), np.full(2, -1, np.int32), 0
 
-    def __len__(self) -> int:
-        return int((self.check > 0).sum())
+    def _labels(self, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return word >> self.half, word & (1 << self.half) - 1
 
     def _fit(self, size: int) -> None:
         more = size - len(self.check)
         if more > 0:
-            more += len(self.check) // 2
-            self.base = np.append(self.base, np.zeros(more, np.int64))
-            self.check = np.append(self.check, np.full(more, -1, np.int64))
+            more += len(self.check) // 4
+            self.base = np.append(self.base, np.zeros(more, np.int32))
+            self.check = np.append(self.check, np.full(more, -1, np.int32))
 
-    def add(self, state: np.ndarray, word: np.ndarray) -> None:
-        """Add children to states that have none yet."""
-        order = np.lexsort((word, state))
-        state, word = state[order], word[order]
+    def _place(self, state: np.ndarray, label: np.ndarray) -> None:
+        """Find room for the children of states that have none yet; pairs come once and in order."""
         parents, first = runs(state)
         size = np.diff(np.append(first, len(state)))
         top = int(np.flatnonzero(self.check > 0).max(initial=ROOT))
         for i in np.argsort(-size, kind="stable")[:int((size > 1).sum())]:
-            own = word[first[i]:first[i] + size[i]]
-            self._fit(top + int(own[-1] - own[0]) + 2)
+            own = label[first[i]:first[i] + size[i]]
+            self._fit(top + (2 << self.half))
             # Some places between the start and the first free end, where the family always fits.
-            tried = np.unique(np.linspace(ROOT + 1, top + 1, 48).astype(np.int64)) - own[0]
-            free = self.check[np.minimum(tried[:, None] + own, len(self.check) - 1)] < 0
-            base = int(tried[int(np.argmax(free.all(axis=1)))])
+            tried = np.linspace(ROOT + 1, top + 1, max(48, 4096 // len(own))).astype(np.int64) - own[0]
+            base = int(tried[int(np.argmax((self.check[np.minimum(tried[:, None] + own, len(self.check) - 1)] < 0).all(axis=1)))])
             self.base[parents[i]] = base
             self.check[base + own] = parents[i]
             top = max(top, base + int(own[-1]))
         alone = np.flatnonzero(size == 1)
         self._fit(top + len(alone) + 2)
         free = np.flatnonzero(self.check[ROOT + 1:-1] < 0)[:len(alone)] + ROOT + 1
-        self.base[parents[alone]] = free - word[first[alone]]
+        self.base[parents[alone]] = free - label[first[alone]]
         self.check[free] = parents[alone]
 
-    def step(self, state: np.ndarray | int, word: np.ndarray) -> np.ndarray:
+    def add(self, state: np.ndarray, word: np.ndarray) -> None:
+        """Add phrases: states that have no children yet, each with a word that follows."""
+        self.size += len(word)
+        high, low = self._labels(word)
+        pairs = np.unique(state.astype(np.int64) << 32 | high)
+        self._place(pairs >> 32, pairs & 0xFFFFFFFF)
+        pairs = np.unique(self._move(state, high) << 32 | low)
+        self._place(pairs >> 32, pairs & 0xFFFFFFFF)
+
+    def _move(self, state: np.ndarray, label: np.ndarray) -> np.ndarray:
+        after = np.clip(self.base[state] + label, 0, len(self.check) - 1)
+        return np.where((self.check[after] == state) & (state > 0), after, 0)
+
+    def step(self, state: np.ndarray, word: np.ndarray) -> np.ndarray:
         """The states after one more word, 0 where there is no such phrase."""
-        after = np.clip(self.base[state] + word, 0, len(self.check) - 1)
-        return np.where((self.check[after] == state) & (word > 0), after, 0)
+        high, low = self._labels(word)
+        return np.where(word > 0, self._move(self._move(state, high), low), 0)
 
     def levels(self, words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """After one, two ... words: the positions still in the trie, and their states."""
@@ -100,9 +112,11 @@ class Trie:
         """The words of each state's phrase, one row per state, shorter ones filled with 0 in front."""
         out = np.zeros((len(states), LONGEST), np.int64)
         for i in reversed(range(LONGEST)):
-            above = np.where(states > ROOT, self.check[states], 0)
-            out[:, i] = np.where(above > 0, states - self.base[above], 0)
-            states = above
+            for shift in (0, self.half):
+                going = states > ROOT
+                above = np.where(going, self.check[states], 0)
+                out[:, i] += np.where(going, states - self.base[above], 0) << shift
+                states = above
         return out
 
 
@@ -261,12 +275,12 @@ def phrase_counts(texts: DataFrame, keys: np.ndarray, least: int, firsts: np.nda
                   most: int = TRIE_PHRASES) -> DataFrame:
     """Frequencies of all phrases of up to four of the numbered words that occur ``least`` times."""
     firsts = np.arange(1, len(keys) + 1) if firsts is None else firsts
-    trie = Trie()
+    trie = Trie(len(keys))
     trie.add(np.full(len(firsts), ROOT), firsts)
     for level in range(1, LONGEST):
         # One row more than fits tells that the trie has to be split.
         found = next_words(texts, trie, level, least).limit(most + 1).toArrow()
-        if len(trie) + len(found) > most and len(firsts) > 1:
+        if trie.size + len(found) > most and len(firsts) > 1:
             return phrase_counts(texts, keys, least, firsts[::2], most).unionByName(phrase_counts(texts, keys, least, firsts[1::2], most))
         trie.add(found.column("state").to_numpy(), found.column("word").to_numpy())
     return frequencies(texts, trie, keys)
