@@ -37,6 +37,8 @@ STATES = 1 << 15
 STOPS = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 BREAKS = STOPS | np.isin(np.arange(256), list(b" \t"))
 ROOT = 1
+#: Parts of a language that are ranked separately at first.
+PARTS = 64
 
 
 class Trie:
@@ -323,7 +325,11 @@ def ranked(counts: DataFrame, names: DataFrame, totals: DataFrame, top: int) ->
     named = (kept.select("keys", F.posexplode("keys").alias("at", "key")).join(names, "key")
              .groupBy("keys").agg(F.first("lang").alias("lang"), F.array_sort(F.collect_list(F.struct("at", "word"))).alias("words")))
     named = named.select("keys", "lang", F.array_join("words.word", " ").alias("phrase"))
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    best = kept.select("keys", "a", "cut.*").join(named, "keys").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
+    dealt = F.pmod(F.xxhash64("phrase"), F.lit(PARTS))
+    # The best of each part come first, so that one task never sorts a whole language.
+    best = kept.select("keys", "a", "cut.*").join(named, "keys").withColumn("part", dealt)
+    for by in (["lang", "part"], ["lang"]):
+        best = best.withColumn("rank", F.row_number().over(Window.partitionBy(*by).orderBy(*order))).where(F.col("rank") <= top)
     return best.join(totals, "lang").select(
         "lang", F.col("rank").cast("bigint").alias("rank"), "phrase", "a", "l", "r", "n", F.col("score").cast("bigint").alias("score"))

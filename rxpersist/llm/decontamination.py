@@ -36,6 +36,7 @@ def _u32(blob: pa.Scalar) -> np.ndarray:
 def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The postings of all texts, one row per run of texts; store it before searching.
 
+    Ids should be unique: rows that share one are reported as one document.  Repeated texts are found in every row.
     ``starts`` has the n + 1 word offsets of the run's ``docs``, ``words`` its distinct words in order of
     their hashes, ``counts`` how often each occurs and ``places`` where, word by word.  NULL texts have no words.
     """

@@ -126,11 +126,13 @@ def with_proofs(leaves: DataFrame, id_col: str, by: str, leaf: str = "leaf") ->
 
     There is one tree per value of ``by`` (NULL is a value of its own and comes first), its leaves ordered by
     ``id_col``.  Rows with the same id are leaves of their own, ordered by hash.  ``fold(leaf, path)``
-    equals ``root`` as long as the row is unchanged.  An empty table gives an empty result.
+    equals ``root`` as long as the row is unchanged.  An empty table gives an empty result.  Columns of the
+    rows with the names of the new ones are replaced.
     """
+    kept = [c for c in leaves.columns if c not in ("subroot", "root", "path")]
     # NULL first, then by the value's bytes.
     tree = F.coalesce(F.concat(F.lit("1"), F.col(by).cast("string")), F.lit("0"))
-    item = F.struct(F.col(leaf).alias("hash"), F.struct(*leaves.columns).alias("row"))
+    item = F.struct(F.col(leaf).alias("hash"), F.struct(*kept).alias("row"))
     rows = leaves.select(tree.alias("tree"), F.col(id_col).alias("id"), F.col(leaf).alias("hash"), item.alias("item"))
     trees = _grown(placed(rows, "tree", ["id", "hash"]))
     tops = trees[-1].select(F.lit("").alias("tree"), F.col("tree").alias("id"), F.struct("hash", F.col("tree").alias("of")).alias("item"))
