@@ -12,8 +12,9 @@ differ are shingles that only one of the sets has (Sandes et al., Bitmap Filter,
 
 Equal sets are one class and join as one.  In a large group of near copies, each text is
 first compared with one other per round: of the few leaders drawn for each of its shingles,
-the one whose bitmap is nearest.  Pairs that are connected by then are not compared again.  Every candidate pair between
-different groups is still compared, so the components are exact.
+the one whose bitmap is nearest.  Rounds go on as long as they join groups.  Pairs that are connected
+by then are not compared again.  Every candidate pair between different groups is still compared, so the
+components are exact.
 """
 
 from __future__ import annotations
@@ -33,8 +34,6 @@ from rxpersist.llm.words import column, distinct, shingle_hashes, slices, utf8,
 from rxpersist.session import scratch_path
 from rxpersist.sources.store import publish
 
-#: Rounds in which texts meet only the leaders of their groups.
-LEADER_ROUNDS = 2
 #: Leaders drawn for each shingle and round.
 LEADERS = 8
 #: 64-bit words in the bitmap of a set.
@@ -159,11 +158,12 @@ def near_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str =
     postings = publish(postings.join(shared, "token"), scratch_path(spark, "postings"))
 
     links = tested = labels = None
-    for turn in range(LEADER_ROUNDS + 1):
+    turn, leading = 0, True
+    while True:
         rows = postings if labels is None else postings.join(labels, F.col("id") == F.col("node"), "left").drop("node")
         rows = rows.withColumn("component", F.coalesce("component", "id") if labels is not None else F.col("id"))
         its = {"id": "other", "n": "m", "i": "j", "component": "its", "bits": "its_bits"}
-        if turn < LEADER_ROUNDS:
+        if leading:
             draw = F.xxhash64(F.lit(turn), "id")
             leads = rows.groupBy("token", F.pmod(draw, F.lit(LEADERS)).alias("slot")).agg(F.min(F.struct(draw.alias("draw"), *its)).alias("lead"))
             leads = leads.select("token", *(F.col(f"lead.{own}").alias(other) for own, other in its.items()))
@@ -179,12 +179,15 @@ def near_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str =
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         pairs = publish(pairs, scratch_path(spark, "pairs"))
-        if labels is not None and pairs.isEmpty():
-            continue
         found = publish(similar(pairs, sets, percent), scratch_path(spark, "links"))
-        links = found if links is None else links.unionByName(found)
+        joined = not found.isEmpty()
+        if joined or labels is None:
+            links = found if links is None else links.unionByName(found)
+            labels = components(links)
+        if not leading:
+            break
         tested = pairs if tested is None else tested.unionByName(pairs)
-        labels = components(links)
+        turn, leading = turn + 1, joined
     members = sketches.select("doc_id", "n", "digest").join(classes, "digest", "left")
     return members.join(labels, F.col("id") == F.col("node"), "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "id", "doc_id").alias("component_id"))
