@@ -15,43 +15,119 @@ then the search goes back and tries the next filling.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxpersist.llm.ranks import with_rank
+from rxpersist.llm.ranks import unused_name, with_rank
 from rxpersist.llm.words import column
 from rxpersist.session import scratch_path
 from rxpersist.sources.store import publish
 
 CAPACITY = 2048
-CACHED_WORDS = 300_000
+CACHED_WORDS = 200_000
+#: Stands for the end of a word; longer runs of letters than this, and words with other signs, take the slower way.
+WORD_END, LONGEST_RUN = "\x1f", 64
+#: Signs after a word that the tokenizer parts from it.
+PUNCTUATION = ".,;:!?"
 #: Fillings tried before the search settles for the best packing found.
 NODES = 10_000
 
 Filling = tuple[int, ...]
 
 
-def word_ids(tokenizer, text: str, known: dict[str, bytes]) -> bytes:
-    """Token ids of a text as little-endian 32-bit numbers, through a table of words seen before.
+class WordTokenizer:
+    """Token ids of words, with a table of the words seen before.
 
-    The tokenizer drops white space and never joins over it, so a text's ids are those of its words.
+    The tokenizer drops white space and never joins over it, so a text's ids are those of its words.  Runs of
+    letters, which most words are, go through ``tiktoken``: it merges the same pairs in the same order, with a
+    control character for the end of a word.  All other words go through the tokenizer itself.
     """
-    words = text.replace("\n", " ").split(" ")
-    new = [w for w in set(words) if w not in known]
-    if new:
-        if len(known) + len(new) > CACHED_WORDS:
-            known.clear()
-            new = list(set(words))
-        for word, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[word] = np.array(found.ids, "<u4").tobytes()
-    return b"".join([known[w] for w in words])
+
+    def __init__(self, definition: str):
+        from tokenizers import Tokenizer
+        self.tokenizer, self.known, self.before = Tokenizer.from_str(definition), {"": b""}, {}
+        self.letters, self.last = letter_encoder(json.loads(definition))
+
+    def ids(self, text: str) -> bytes:
+        """Token ids of a text as little-endian 32-bit numbers."""
+        words = text.replace("\n", " ").split(" ")
+        new = set(words).difference(self.known)
+        if new:
+            if len(self.known) + len(new) > CACHED_WORDS:  # words still in use come back from the table before
+                self.before, self.known = self.known, {"": b""}
+                new = set(words)
+            old = {w for w in new if w in self.before}
+            self.known.update((w, self.before[w]) for w in old)
+            self.learn(new - old)
+        known = self.known
+        return b"".join([known[w] for w in words])
+
+    def learn(self, words: set[str]) -> None:
+        """Add words to the table: runs of letters, with the punctuation after them apart, and others as they are."""
+        known, rest, split = self.known, set(), []
+        for word in words:
+            run = word.rstrip(PUNCTUATION)
+            if self.letters and run.isalpha() and len(run) <= LONGEST_RUN and (run.isascii() or is_plain(run)):
+                split.append((word, run.lower(), word[len(run):]))
+            else:
+                rest.add(word)
+        runs = list({run for _, run, _ in split}.difference(known))
+        if runs:
+            ids = self.letters.encode_to_numpy(WORD_END.join(runs) + WORD_END).astype("<u4", copy=False)
+            cuts, data = (4 * np.flatnonzero(self.last[ids]) + 4).tolist(), ids.tobytes()
+            known.update(zip(runs, [data[a:b] for a, b in zip([0, *cuts], cuts)]))
+        rest = list(rest.union(after for _, _, after in split).difference(known))
+        if rest:
+            found = self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)
+            known.update(zip(rest, [np.array(x.ids, "<u4").tobytes() for x in found]))
+        for word, run, after in split:
+            known[word] = known[run] + known[after]
+
+
+def is_plain(run: str) -> bool:
+    """Whether normalising a run of letters only puts it in lower case, letter by letter."""
+    return is_normalized("NFC", run) and run.lower().isalpha() and "\u03a3" not in run
+
+
+def letter_encoder(definition: dict) -> tuple[tiktoken.Encoding | None, np.ndarray | None]:
+    """An encoder for runs of letters, each followed by ``WORD_END``, and which ids end a word.
+
+    There is none unless the vocabulary is lower-case byte pairs with word ends, numbered in the order of merging.
+    """
+    model, suffix = definition["model"], definition["model"].get("end_of_word_suffix")
+    vocabulary = model["vocab"]
+    pairs = [m.split(" ") if isinstance(m, str) else m for m in model.get("merges", ())]
+    merged = [vocabulary["".join(p)] for p in pairs]
+    if not suffix or "Lowercase" not in json.dumps(definition["normalizer"]) or merged != sorted(merged):
+        return None, None
+    # Byte-level vocabularies write printable bytes as themselves and number the others from 256 on.
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    letters = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in shown)}
+    special = {t["content"] for t in definition["added_tokens"]}
+    ranks, last = {}, np.zeros(max(vocabulary.values()) + 1, bool)
+    for token, number in vocabulary.items():
+        if token not in special:
+            ends = token.endswith(suffix) and token != suffix
+            last[number] = ends
+            ranks[bytes(letters[c] for c in token.removesuffix(suffix if ends else "")) + WORD_END.encode() * ends] = number
+    return tiktoken.Encoding("letters", pat_str=f"[^{WORD_END}]+{WORD_END}", mergeable_ranks=ranks, special_tokens={}), last
+
+
+@lru_cache(maxsize=1)
+def word_tokenizer(definition: str) -> WordTokenizer:
+    """The tokenizer of this process; later tasks of the same Python worker find it with the words it knows."""
+    return WordTokenizer(definition)
 
 
 def plain_ids(ids: bytes, length: int) -> bytes:
@@ -72,12 +148,11 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int = 0, capacity
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-        tokenizer, known = Tokenizer.from_str(definition.value), {}
+        tokenizer = word_tokenizer(definition.value)
         for batch in batches:
             rows = defaultdict(list)
             for doc, text in zip(batch.column(0).to_pylist(), column(batch.column(1)).to_pylist()):
-                ids = word_ids(tokenizer, text, known) + end
+                ids = tokenizer.ids(text) + end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     own = ids[at:at + 4 * capacity]
                     kept = pa.compress(own, "zstd", asbytes=True) if with_ids else None
@@ -216,7 +291,7 @@ def bin_completion(counts: np.ndarray, capacity: int) -> list[tuple[int, Filling
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces with ``doc_id``, ``piece`` and ``length`` (1 to ``capacity``).
 
-    The sequences are filled from 0 without gaps.  No pieces give no rows.
+    The sequences are filled from 0 without gaps.  No pieces give no rows.  A repeated row is a piece of its own.
     """
     counts = np.zeros(capacity + 1, np.int64)
     for row in pieces.groupBy("length").count().collect():
@@ -236,15 +311,16 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         table = shared.value
         key = (table[:, 0] << 48) | table[:, 1]
         for batch in batches:
-            length, rank = batch.column("length").to_numpy(), batch.column("rank").to_numpy()
-            at = np.searchsorted(key, (length << 48) | rank, "right") - 1
-            kept = [n for n in batch.schema.names if n != "rank"]
-            yield pa.record_batch([*(batch.column(n) for n in kept), pa.array(table[at, 2] + rank - table[at, 1]),
+            length, number = batch.column("length").to_numpy(), batch.column(rank).to_numpy()
+            at = np.searchsorted(key, (length << 48) | number, "right") - 1
+            kept = [n for n in batch.schema.names if n != rank]
+            yield pa.record_batch([*(batch.column(n) for n in kept), pa.array(table[at, 2] + number - table[at, 1]),
                                    pa.array(table[at, 3])], [*kept, "sequence_id", "offset"])
 
-    ranked = with_rank(pieces, ["length"], ["doc_id", "piece"])
+    rank = unused_name(pieces, "rank")
+    ranked = with_rank(pieces, ["length"], ["doc_id", "piece"], rank)
     schema = pieces.select("*", F.lit(0).cast("bigint").alias("sequence_id"), F.lit(0).cast("bigint").alias("offset")).schema
-    return ranked.select(*pieces.columns, "rank").mapInArrow(place, schema)
+    return ranked.select(*pieces.columns, rank).mapInArrow(place, schema)
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, with_ids: bool = False) -> DataFrame:

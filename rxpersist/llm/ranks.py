@@ -8,6 +8,14 @@ from pyspark.sql import functions as F
 PARTS = 256
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column is called so."""
+    taken = {c.lower() for c in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def with_rank(rows: DataFrame, group: list[str], order: list[str], name: str = "rank") -> DataFrame:
     """Number the rows of each group from 0 without gaps.
 
@@ -15,10 +23,10 @@ def with_rank(rows: DataFrame, group: list[str], order: list[str], name: str = "
     gives each part its first number, and only rows of one part are sorted together.  Ties are
     numbered in any order.
     """
-    dealt = rows.withColumn("part__", F.pmod(F.xxhash64(*order), F.lit(PARTS)).cast("int"))
-    held = dealt.groupBy(*group, "part__").agg(F.count("*").alias("held__"))
-    before = F.sum("held__").over(Window.partitionBy(*group).orderBy("part__")) - F.col("held__")
-    starts = held.select(*group, "part__", before.alias("start__"))
-    own = F.row_number().over(Window.partitionBy(*group, "part__").orderBy(*order)) - 1
-    return (dealt.join(starts, [*group, "part__"]).withColumn(name, (F.col("start__") + own).cast("bigint"))
-            .drop("part__", "start__"))
+    part, held, start = (unused_name(rows, n) for n in ("part__", "held__", "start__"))
+    dealt = rows.withColumn(part, F.pmod(F.xxhash64(*order), F.lit(PARTS)).cast("int"))
+    before = F.sum(held).over(Window.partitionBy(*group).orderBy(part)) - F.col(held)
+    starts = dealt.groupBy(*group, part).agg(F.count("*").alias(held)).select(*group, part, before.alias(start))
+    own = F.row_number().over(Window.partitionBy(*group, part).orderBy(*order)) - 1
+    return (dealt.join(starts, [*group, part]).withColumn(name, (F.col(start) + own).cast("bigint"))
+            .drop(part, start))
