@@ -27,7 +27,7 @@ ACCESS = r"AKIA[A-Z0-9]+"
 HEX = r"[0-9a-f]{24,}"
 #: A token with both a digit and a letter, long enough for the tests to tell a key from a word.  ``=`` only pads
 #: its end, so in ``NAME=value`` the name and the value are tokens of their own.
-TOKEN = (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,40}[0-9])(?=[0-9+/_-]{0,40}[A-Za-z])"
+TOKEN = (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z])"
          r"(?:[A-Za-z0-9+/_-]{24,}(?:={1,2}(?![A-Za-z0-9+/_=-]))?"
          r"|(?:[A-Za-z0-9+/_-]{23}={1,2}|[A-Za-z0-9+/_-]{22}==)(?![A-Za-z0-9+/_=-]))")
 KINDS = ("assign", "access", "hex", "random")
