@@ -19,27 +19,41 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxpersist.llm.ranks import with_rank
+from rxpersist.session import scratch_path
+from rxpersist.sources.store import publish
 
 BITS = 4
 DIMENSIONS = ("lang", "source", "n_chars")
 
 
-def as_number(df: DataFrame, name: str) -> Column:
-    """An order-preserving number for a column: numbers as they are, strings by their first seven bytes."""
-    if dict(df.dtypes)[name] == "string":
-        head = F.rpad(F.hex(F.substring(F.encode(F.col(name), "UTF-8"), 1, 7)), 14, "0")
-        return F.conv(head, 16, 10).cast("double")
-    return F.col(name).cast("double")
+def text_cuts(df: DataFrame, name: str, steps: int) -> list[str]:
+    """The values that end each of ``steps`` equal shares of a string column's rows, the last share left out.
+
+    The distinct values are counted and sorted in ranges; running totals over the ranges and inside them
+    give every value its place.
+    """
+    counts = df.where(F.col(name).isNotNull()).groupBy(F.col(name).alias("value")).agg(F.count("*").alias("n"))
+    ranges = publish(counts.repartitionByRange("value").select("value", "n", F.spark_partition_id().alias("range")),
+                     scratch_path(df.sparkSession, "value-counts"))
+    starts = ranges.groupBy("range").agg(F.sum("n").alias("held")).select(
+        "range", (F.sum("held").over(Window.orderBy("range")) - F.col("held")).alias("start"),
+        F.sum("held").over(Window.partitionBy()).alias("total"))
+    seen = F.col("start") + F.sum("n").over(Window.partitionBy("range").orderBy("value"))
+    # A value ends every share between the rows before it and the rows up to it.
+    ended = ranges.join(F.broadcast(starts), "range").select("value", "n", "total", seen.alias("seen")).withColumn(
+        "share", F.expr(f"seen * {steps} div total"))
+    found = ended.where(F.expr(f"share > (seen - n) * {steps} div total AND (seen - n) * {steps} < {steps - 1} * total"))
+    return sorted(r["value"] for r in found.select("value").collect())
 
 
 def quantised(df: DataFrame, names: tuple[str, ...], bits: int = BITS) -> list[Column]:
     """Step (0 to ``2 ** bits - 1``) of each column between its own quantiles; NULL takes step 0."""
     shares = [i / 2 ** bits for i in range(1, 2 ** bits)]
-    found = df.agg(*(F.percentile_approx(as_number(df, n), shares, 10_000).alias(f"q{i}")
-                     for i, n in enumerate(names))).first()
-    return [reduce(Column.__add__, (F.coalesce((as_number(df, n) > F.lit(q)).cast("int"), F.lit(0))
-                                    for q in sorted(set(found[i] or [0.0]))), F.lit(0))
-            for i, n in enumerate(names)]
+    texts = {n for n in names if dict(df.dtypes)[n] == "string"}
+    numbers = [n for n in names if n not in texts]
+    found = df.agg(F.count("*"), *(F.percentile_approx(F.col(n).cast("double"), shares, 10_000) for n in numbers)).first()
+    cuts = {n: sorted(set(q or [])) for n, q in zip(numbers, found[1:])} | {n: text_cuts(df, n, 2 ** bits) for n in texts}
+    return [reduce(Column.__add__, (F.coalesce((F.col(n) > F.lit(q)).cast("int"), F.lit(0)) for q in cuts[n]), F.lit(0)) for n in names]
 
 
 def hilbert_position(steps: tuple[int, ...], bits: int = BITS) -> int:
