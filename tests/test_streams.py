@@ -1,4 +1,4 @@
-"""Streaming jobs over several micro-batches: corrections and late fills."""
+"""Streaming jobs over several micro-batches: corrections, late fills, emptied histories."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import datetime as dt
 from rxpersist.operators import episodes as ep
 from rxpersist.operators import fills
 from rxpersist.sources.schemas import DISPENSINGS
-from rxpersist.streaming import daily_totals
+from rxpersist.streaming import daily_totals, episodes
 
 
 def _fill(number, day, version=1, packs=1, drug="A"):
@@ -43,3 +43,12 @@ def test_daily_totals_follow_corrections_without_a_python_call_per_record(spark,
     batch = ep.daily_totals(fills.current_fills(raw)).select(*found.columns)
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, batch.collect()))
     assert [o["operatorName"] for o in query.lastProgress["stateOperators"]] == ["stateStoreSave"]
+
+
+def test_episodes_join_on_late_fills_without_a_python_call_per_history(spark, tmp_path):
+    query, raw = _run_batches(spark, tmp_path, BATCHES, episodes.start)
+    found = episodes.current(spark, str(tmp_path / "out"))
+    batch = ep.build_episodes(ep.daily_totals(fills.current_fills(raw))).select(*found.columns)
+    rows = sorted(map(tuple, found.collect()))
+    assert rows == sorted(map(tuple, batch.collect())) and len(rows) == 1
+    assert [o["operatorName"] for o in query.lastProgress["stateOperators"]] == ["stateStoreSave"]
