@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rxpersist.functions.dates import utc_midnight_micros
-from rxpersist.streaming import changelog
+from rxpersist.streaming import changelog, state
 
 LATE_AFTER_DAYS = 31
 COUNT_SCHEMA = "pharmacy_id bigint, disp_date date, fills bigint"
@@ -39,11 +39,8 @@ def pharmacy_count_changes(raw_stream: DataFrame) -> DataFrame:
 def start_counts(raw_stream: DataFrame, sink_root: str, checkpoint: str,
                  trigger: dict | None = None) -> StreamingQuery:
     writer = (pharmacy_count_changes(raw_stream).writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint)
               .foreachBatch(lambda df, bid: changelog.write_batch(df, bid, sink_root)))
-    if trigger:
-        writer = writer.trigger(**trigger)
-    return writer.start()
+    return state.start(raw_stream.sparkSession, writer, checkpoint, trigger)
 
 
 def start_late_rows(raw_stream: DataFrame, late_root: str, checkpoint: str,
@@ -51,10 +48,8 @@ def start_late_rows(raw_stream: DataFrame, late_root: str, checkpoint: str,
     """Late rows, once per distinct row, appended by the exactly-once file sink."""
     late = raw_stream.where(is_late()).dropDuplicates()
     writer = (late.writeStream.format("parquet").outputMode("append")
-              .option("path", late_root).option("checkpointLocation", checkpoint))
-    if trigger:
-        writer = writer.trigger(**trigger)
-    return writer.start()
+              .option("path", late_root))
+    return state.start(raw_stream.sparkSession, writer, checkpoint, trigger)
 
 
 def current(spark: SparkSession, sink_root: str) -> DataFrame:

@@ -1,13 +1,17 @@
-"""Streaming jobs over several micro-batches: corrections, late fills, emptied histories."""
+"""Streaming jobs over several micro-batches: corrections, late fills, emptied histories, state on disk."""
 
 from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from rxpersist.operators import episodes as ep
 from rxpersist.operators import fills
 from rxpersist.sources.schemas import DISPENSINGS
-from rxpersist.streaming import daily_totals, episodes
+from rxpersist.streaming import daily_totals, episodes, pharmacy_counts
+
+DEFAULT_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 
 
 def _fill(number, day, version=1, packs=1, drug="A"):
@@ -52,3 +56,24 @@ def test_episodes_join_on_late_fills_without_a_python_call_per_history(spark, tm
     rows = sorted(map(tuple, found.collect()))
     assert rows == sorted(map(tuple, batch.collect())) and len(rows) == 1
     assert [o["operatorName"] for o in query.lastProgress["stateOperators"]] == ["stateStoreSave"]
+
+
+@pytest.mark.parametrize("start", [pharmacy_counts.start_counts, pharmacy_counts.start_late_rows])
+def test_state_is_on_disk_whatever_the_session_uses(spark, tmp_path, start):
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name)
+    spark.conf.set(name, DEFAULT_STORE)
+    try:
+        query, _ = _run_batches(spark, tmp_path, BATCHES[:1], start)
+        assert spark.conf.get(name) == DEFAULT_STORE
+    finally:
+        spark.conf.set(name, before)
+    assert all("rocksdbPutCount" in o["customMetrics"] for o in query.lastProgress["stateOperators"])
+
+
+def test_rows_after_an_empty_compacted_batch_are_read(spark, tmp_path):
+    query, _ = _run_batches(spark, tmp_path, [[_fill(1, JAN)]], pharmacy_counts.start_counts)
+    assert pharmacy_counts.current(spark, str(tmp_path / "out")).count() == 0
+    pharmacy_counts.compact(spark, str(tmp_path / "out"))
+    _run_batches(spark, tmp_path, [[_fill(2, DEC)]], pharmacy_counts.start_counts)
+    assert [r.fills for r in pharmacy_counts.current(spark, str(tmp_path / "out")).collect()] == [1]
