@@ -24,6 +24,13 @@ def study_dir(spark, tmp_path_factory):
     return str(root)
 
 
+@pytest.mark.parametrize("job", [jobs.logrank_expected, jobs.logrank_two_sample])
+def test_curves_and_tests_read_the_stored_event_table(spark, study_dir, job):
+    result = job(spark, study_dir)
+    assert result.count() > 0
+    assert not [f for f in result.inputFiles() if "dispensings" in f]
+
+
 def test_histories_stay_in_all_partitions(spark, study_dir):
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     current = jobs.current_fills(spark, study_dir)
