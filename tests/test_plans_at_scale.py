@@ -24,7 +24,7 @@ def study_dir(spark, tmp_path_factory):
     return str(root)
 
 
-@pytest.mark.parametrize("job", [jobs.logrank_expected, jobs.logrank_two_sample])
+@pytest.mark.parametrize("job", [jobs.grace_sensitivity, jobs.logrank_expected, jobs.logrank_two_sample])
 def test_curves_and_tests_read_the_stored_event_table(spark, study_dir, job):
     result = job(spark, study_dir)
     assert result.count() > 0
