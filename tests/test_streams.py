@@ -58,6 +58,21 @@ def test_episodes_join_on_late_fills_without_a_python_call_per_history(spark, tm
     assert [o["operatorName"] for o in query.lastProgress["stateOperators"]] == ["stateStoreSave"]
 
 
+def test_each_logged_day_is_shuffled_once_to_rebuild_episodes(spark, tmp_path):
+    _run_batches(spark, tmp_path, BATCHES, episodes.start)
+    rebuilt = episodes.touched_episodes(spark, str(tmp_path / "out" / "daily"), len(BATCHES) - 1)
+    assert [(r.epi_id, r.start_date) for r in rebuilt.collect()] == [(1, MAR)]
+    plan = rebuilt._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
+def test_a_history_that_lost_its_fills_replaces_its_episodes(spark, tmp_path):
+    _run_batches(spark, tmp_path, BATCHES[:2], episodes.start)
+    rebuilt = episodes.touched_episodes(spark, str(tmp_path / "out" / "daily"), 1)
+    assert [tuple(r) for r in rebuilt.where("drug = 'B'").collect()] == [("P1", "B", None, None, None)]
+    assert {r.drug for r in episodes.current(spark, str(tmp_path / "out")).collect()} == {"A"}
+
+
 @pytest.mark.parametrize("start", [pharmacy_counts.start_counts, pharmacy_counts.start_late_rows])
 def test_state_is_on_disk_whatever_the_session_uses(spark, tmp_path, start):
     name = "spark.sql.streaming.stateStore.providerClass"
