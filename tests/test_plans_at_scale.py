@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 
@@ -35,3 +36,10 @@ def test_histories_stay_in_all_partitions(spark, study_dir):
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     current = jobs.current_fills(spark, study_dir)
     assert episodes.by_person(episodes.daily_totals(current)).rdd.getNumPartitions() == partitions
+
+
+def test_larger_tables_get_more_partitions_of_histories(spark, study_dir, monkeypatch):
+    size = sum(f.stat().st_size for f in Path(study_dir, "dispensings.parquet").glob("*.parquet"))
+    monkeypatch.setattr(episodes, "INPUT_PER_PARTITION", size / 50)
+    daily = episodes.daily_totals(jobs.current_fills(spark, study_dir))
+    assert episodes.by_person(daily).rdd.getNumPartitions() == 50
