@@ -43,3 +43,10 @@ def test_larger_tables_get_more_partitions_of_histories(spark, study_dir, monkey
     monkeypatch.setattr(episodes, "INPUT_PER_PARTITION", size / 50)
     daily = episodes.daily_totals(jobs.current_fills(spark, study_dir))
     assert episodes.by_person(daily).rdd.getNumPartitions() == 50
+
+
+def test_larger_tables_get_more_partitions_of_numbered_fills(spark, study_dir, monkeypatch):
+    monkeypatch.setattr(episodes, "INPUT_PER_PARTITION", 200)
+    history = jobs.ordered_history(spark, study_dir)
+    assert history.rdd.getNumPartitions() > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sorted((r.person_id, r.seq) for r in history.collect()) == sorted((f"P{i}", 1) for i in range(20))
