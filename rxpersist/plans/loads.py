@@ -15,7 +15,8 @@ previous snapshot in force and can simply be run again.
   go to quarantine with a reason and valid fills are added to a fills table
   keyed by file and line, so reloading a file does not add its rows twice.
 * ``refresh_cohort`` -- the analysis cohort kept current batch by batch,
-  recomputing only persons whose fills changed.
+  recomputing only persons whose fills changed.  Versions are not rewritten:
+  each batch adds what it brought.
 """
 
 from __future__ import annotations
@@ -24,15 +25,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxpersist.operators import cohort as co
+from rxpersist.operators import episodes as ep
 from rxpersist.operators import fills as fl
 from rxpersist.operators import ingest as ig
 from rxpersist.operators import registry as rg
-from rxpersist.plans import analyses as an
 from rxpersist.sources import store
 
 VERSION_COLUMNS = [*fl.FILL_COLUMNS, "reason"]
 CURRENT, QUARANTINE = "current", "quarantine"
 
+# Stored bytes up to which touched persons are sent to every task, so that other histories stay where they are.
+FEW_PERSONS = 10_000_000
+
 
 def _status(df: DataFrame) -> DataFrame:
     return df.withColumn("status", F.when(F.col("reason").isNull(), F.lit(CURRENT)).otherwise(F.lit(QUARANTINE)))
@@ -147,20 +151,67 @@ def completed_batches(spark: SparkSession, root: str) -> list[int]:
     return store.version_numbers(spark, store_path(root, "cohort"))
 
 
+def changed_fills(versions: DataFrame, previous: DataFrame | None) -> DataFrame:
+    """What ``versions`` add to the current fills (``change`` 1) and take from them (-1), given the ``previous`` ones.
+
+    Both hold one version per ``dispensing_id``, and the later of two counts.  Copies, stale
+    versions and rows that were and stay invalid change nothing, nor does the arrival time alone.
+    """
+    def fill(version: str):
+        reason = fl.fill_problem(*[f"{version}.{c}" for c in ("drug", "num_pack", "units_pack")])
+        return F.when(F.col(version).isNotNull() & reason.isNull(), F.col(version).dropFields("recorded_at"))
+
+    if previous is None:
+        met = versions.select(fl.version_order().alias("new")).select(fill("new").alias("new"), F.lit(None).alias("old"))
+        return met.where("new IS NOT NULL").select(F.lit(1).alias("change"), "new.*")
+    met = (versions.select("dispensing_id", fl.version_order().alias("sent"))
+           .join(previous.select("dispensing_id", fl.version_order().alias("old")), "dispensing_id", "left")
+           .select(F.greatest("sent", "old").alias("new"), "old")
+           .select(fill("new").alias("new"), fill("old").alias("old")).where(~F.col("new").eqNullSafe(F.col("old"))))
+    sides = [F.struct(F.lit(n).alias("change"), F.col(side).alias("fill")) for n, side in ((1, "new"), (-1, "old"))]
+    return met.select(F.inline(F.array(*sides))).where("fill IS NOT NULL").select("change", "fill.*")
+
+
 def touched_persons(batch: DataFrame, previous: DataFrame | None, versions: DataFrame) -> DataFrame:
     """Persons whose current fills a batch changed, given the stored versions before and after it.
 
-    Copies, stale versions and rows that were and stay invalid touch nobody; a fill that
-    moves to another person touches both.  Its arrival time alone doesn't count.
+    A fill that moves to another person touches both.
     """
     ids = batch.select("dispensing_id").distinct()
-    content = [c for c in fl.FILL_COLUMNS if c != "recorded_at"]
-    rows = stored_fills(versions).join(ids, "dispensing_id", "left_semi").select(*content, F.lit(1).alias("change"))
-    if previous is not None:
-        old = stored_fills(previous).join(ids, "dispensing_id", "left_semi")
-        rows = rows.unionByName(old.select(*content, F.lit(-1).alias("change")))
-    changed = rows.groupBy(*content).agg(F.sum("change").alias("change")).where(F.col("change") != 0)
-    return changed.select("person_id").distinct()
+    return changed_fills(versions.join(ids, "dispensing_id", "left_semi"), previous).select("person_id").distinct()
+
+
+def _through(spark: SparkSession, root: str, last: int) -> DataFrame:
+    """What batches 1 to ``last`` stored at ``root``."""
+    return spark.read.parquet(*[f"{root}/v{n:06d}" for n in range(1, last + 1)])
+
+
+def earlier_versions(arrived: DataFrame, root: str, batch_no: int) -> DataFrame | None:
+    """The version that stood before a batch, for each of its dispensings that arrived before.
+
+    These are few, so they are looked up by their ids first: whole records aren't shuffled again for every batch.
+    """
+    if batch_no == 1:
+        return None
+    spark = arrived.sparkSession
+    stored = _through(spark, store_path(root, "versions"), batch_no - 1)
+    again = stored.select("dispensing_id").join(arrived.select("dispensing_id"), "dispensing_id", "left_semi").distinct()
+    again = store.publish(again, f"{store_path(root, 'again')}/v{batch_no:06d}")
+    before = fl.dispensing_versions(stored.join(again, "dispensing_id", "left_semi").select(*fl.FILL_COLUMNS))
+    return store.publish(before, f"{store_path(root, 'before')}/v{batch_no:06d}")
+
+
+def daily_of_touched(touched: DataFrame, root: str, batch_no: int) -> DataFrame:
+    """Daily totals of the touched persons after a batch, partitioned by person."""
+    changes = _through(touched.sparkSession, store_path(root, "changes"), batch_no)
+    if store.input_bytes(touched) <= FEW_PERSONS:
+        changes = ep.by_person(changes.join(F.broadcast(touched), "person_id", "left_semi"))
+    else:
+        parts = ep.partitions_for(changes)
+        changes = changes.repartition(parts, "person_id").join(touched.repartition(parts, "person_id"), "person_id", "left_semi")
+    totals = changes.groupBy("person_id", "drug", "disp_date").agg(
+        F.sum("total_tab").alias("total_tab"), F.sum("change").alias("fills"))
+    return totals.where("fills > 0").drop("fills")
 
 
 def refresh_cohort(batch: DataFrame, demographics: DataFrame, root: str, batch_no: int,
@@ -168,30 +219,32 @@ def refresh_cohort(batch: DataFrame, demographics: DataFrame, root: str, batch_n
                    units_per_day: float = 2) -> DataFrame:
     """Bring the stored cohort up to date with one batch of raw dispensing rows.
 
-    Batches are numbered 1, 2, ... in arrival order.  Batch ``n`` reads the
-    snapshots ``n - 1`` of the versions and cohort tables and writes
-    snapshots ``n`` of both; the batch counts as done once its cohort
-    snapshot is complete.  Rerunning a batch after a stop overwrites its
-    partial output from the same inputs, so nothing is lost or doubled.
-
-    Only persons whose current fills changed are touched: their fills are read
-    back and rebuilt into episodes; every other person keeps their cohort
-    rows.  Each person's cohort depends on that person's fills alone, so the
-    result equals a full rebuild.
+    Batches are numbered 1, 2, ... in arrival order.  Batch ``n`` stores the
+    versions that it brought and what they changed among the current fills,
+    each in a folder of its own, and writes snapshot ``n`` of the cohort from
+    snapshot ``n - 1``; the batch counts as done once that is complete.
+    Rerunning a batch after a stop overwrites its partial output from the
+    same inputs, so nothing is lost or doubled.
+
+    Only persons whose current fills changed are touched: their changes add up
+    to daily totals, which are rebuilt into episodes; every other person keeps
+    their cohort rows.  Each person's cohort depends on that person's fills
+    alone, so the result equals a full rebuild.
     """
     spark = batch.sparkSession
-    versions_root, cohort_root = store_path(root, "versions"), store_path(root, "cohort")
-    previous = stored_versions(spark, versions_root, batch_no - 1) if batch_no > 1 else None
-    versions = merge_dispensings(batch, versions_root, batch_no)
-    touched = store.publish(touched_persons(batch, previous, versions), f"{store_path(root, 'touched')}/v{batch_no:06d}")
-    fills = stored_fills(versions).join(touched, "person_id", "left_semi")
-    rebuilt = an.cohort_by_grace(fills, demographics, grace_days, window_from, None, study_end, units_per_day)
-    old = None
+    cohort_root, name = store_path(root, "cohort"), f"v{batch_no:06d}"
+    if batch_no > 1 and not store.path_exists(spark, f"{cohort_root}/v{batch_no - 1:06d}/_SUCCESS"):
+        raise RuntimeError(f"batch {batch_no - 1} is not complete; run it first")
+    arrived = store.publish(_status(fl.dispensing_versions(batch)), f"{store_path(root, 'versions')}/{name}")
+    changes = changed_fills(arrived, earlier_versions(arrived, root, batch_no)).select(
+        "person_id", "drug", "disp_date", "change",
+        (F.col("change") * F.col("units_pack").cast("long") * F.col("num_pack")).alias("total_tab"))
+    changes = store.publish(changes, f"{store_path(root, 'changes')}/{name}")
+    touched = store.publish(changes.select("person_id").distinct(), f"{store_path(root, 'touched')}/{name}")
+    eps = ep.build_episodes(daily_of_touched(touched, root, batch_no), grace_days, units_per_day)
+    merged = co.cohort_from_episodes(eps, demographics, window_from, None, study_end)
     if batch_no > 1:
-        old_path = f"{cohort_root}/v{batch_no - 1:06d}"
-        if not store.path_exists(spark, f"{old_path}/_SUCCESS"):
-            raise RuntimeError(f"batch {batch_no - 1} is not complete; run it first")
-        old = spark.read.parquet(old_path).select(*co.COHORT_COLUMNS)
-    merged = rebuilt if old is None else old.join(touched, "person_id", "left_anti").unionByName(rebuilt)
+        old = spark.read.parquet(f"{cohort_root}/v{batch_no - 1:06d}").select(*co.COHORT_COLUMNS)
+        merged = old.join(touched, "person_id", "left_anti").unionByName(merged)
     path = store.write_version(merged.select(*co.COHORT_COLUMNS), cohort_root, batch_no)
     return spark.read.parquet(path).select(*co.COHORT_COLUMNS)

@@ -165,6 +165,21 @@ def test_incremental_cohort_equals_full_rebuild(spark, odd_dir, tmp_path):
     assert result.exceptAll(full).count() == 0 and full.exceptAll(result).count() == 0
 
 
+def test_a_batch_stores_only_what_it_brings(spark, tmp_path):
+    # Made-up records: three fills, then a correction of one of them and a copy of another.
+    rows = [(i, f"P{i}", "2021-01-05", "A", 1, 60, 15, T0) for i in (1, 2, 3)]
+    later = [(2, "P2", "2021-01-05", "A", 4, 60, 15, T0 + dt.timedelta(days=400)), rows[2]]
+    demo = spark.createDataFrame([], "person_id string, sex string, age_group string")
+    root = str(tmp_path / "refresh")
+    ld.refresh_cohort(_raw(spark, rows), demo, root, 1)
+    result = ld.refresh_cohort(_raw(spark, later), demo, root, 2)
+    stored = spark.read.parquet(f"{root}/versions/v000002")
+    assert sorted(r.dispensing_id for r in stored.collect()) == [2, 3]
+    assert [r.person_id for r in spark.read.parquet(f"{root}/touched/v000002").collect()] == ["P2"]
+    ends = {r.person_id: (r.end_date - r.start_date).days for r in result.collect()}
+    assert ends == {"P1": 120, "P2": 210, "P3": 120}
+
+
 def test_publish_keeps_partition_column_types(spark, tmp_path):
     df = spark.createDataFrame([(1, "a", 0.5), (2, "b", 1.5)], "scenario_id bigint, strata string, v double")
     back = store.publish(df, str(tmp_path / "t"), partition_by=["scenario_id"])
