@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from rxpersist.functions import draws
 from rxpersist.operators.cohort import STUDY_END, STUDY_START
+from rxpersist.operators.episodes import dealt_by
 
 # Expected fills per person: base rate per drug plus sex and age adjustments.
 BASE_RATE = {"A": 8, "B": 4}
@@ -77,10 +78,11 @@ def synth_fill_counts(persons: DataFrame, seed: int = 123) -> DataFrame:
 def synth_dispensings(persons: DataFrame, seed: int = 123, start=STUDY_START, end=STUDY_END) -> DataFrame:
     """One row per drawn fill, with date and pack details, and demographics.
 
-    ``explode(sequence(1, n_fills))`` makes the rows inside each task; no
-    shuffle is needed beyond the input's own partitioning.
+    ``explode(sequence(1, n_fills))`` makes the rows inside each task.  A
+    person gives many rows, so persons are dealt out first: their own table is
+    small and would be read by a few tasks.
     """
-    counts = synth_fill_counts(persons, seed)
+    counts = synth_fill_counts(dealt_by(persons, "person_id"), seed)
     # explode of a NULL sequence gives no rows, so persons without a rate get no fills.
     fills = counts.select("person_id", "drug", "sex", "age_group",
                           F.explode(F.sequence(F.lit(1), F.col("n_fills"))).alias("fill_no"))

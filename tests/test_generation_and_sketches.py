@@ -29,6 +29,12 @@ def test_synthetic_data_is_reproducible_and_in_range(spark):
     assert per_drug["A"] == pytest.approx(9.5, rel=0.05) and per_drug["B"] == pytest.approx(5.5, rel=0.05)
 
 
+def test_fills_are_made_in_all_partitions(spark):
+    ids = spark.range(1, 101, numPartitions=1).select(F.format_string("P%04d", "id").alias("person_id"))
+    fills = sy.synth_dispensings(sy.synth_persons(ids))
+    assert fills.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_poisson_mean_per_cell(spark):
     ids = spark.range(1, 40001).select(F.format_string("P%05d", "id").alias("person_id"))
     counts = sy.synth_fill_counts(sy.synth_persons(ids, seed=9), seed=9)
