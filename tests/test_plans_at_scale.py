@@ -51,6 +51,12 @@ def test_larger_tables_get_more_partitions_of_records(spark, study_dir, monkeypa
     assert jobs.current_fills(spark, study_dir).rdd.getNumPartitions() == 50
 
 
+def test_larger_tables_get_more_partitions_of_daily_totals(spark, study_dir, monkeypatch):
+    size = sum(f.stat().st_size for f in Path(study_dir, "dispensings.parquet").glob("*.parquet"))
+    monkeypatch.setattr(episodes, "INPUT_PER_PARTITION", size / 50)
+    assert jobs.daily_totals(spark, study_dir).rdd.getNumPartitions() == 50
+
+
 def test_larger_tables_get_more_partitions_of_numbered_fills(spark, study_dir, monkeypatch):
     monkeypatch.setattr(episodes, "INPUT_PER_PARTITION", 200)
     history = jobs.ordered_history(spark, study_dir)
