@@ -1,6 +1,6 @@
 """Jobs on what happens during and after first treatment, each a function of ``(spark, data_dir)``.
 
-Episodes are built once per job; the cohort is taken from the same episodes.  Defaults are the
+Episodes are built once per job and stored; the cohort is taken from the same episodes.  Defaults are the
 study's: grace 90 days, starts from 2020-01-01, study end 2024-12-31.
 """
 
@@ -15,6 +15,8 @@ from rxpersist.operators import hazards, outcomes, resampling, supply, usage
 from rxpersist.plans import analyses as an
 from rxpersist.plans import jobs
 from rxpersist.plans.settings import small_side
+from rxpersist.session import scratch_path
+from rxpersist.sources import store
 from rxpersist.sources.tables import read_table
 
 
@@ -28,7 +30,13 @@ def _first(episodes: DataFrame) -> DataFrame:
 
 
 def _first_and_all(spark: SparkSession, data_dir: str, grace_days: int) -> tuple[DataFrame, DataFrame]:
-    episodes = ep.build_episodes(_daily(spark, data_dir), grace_days)
+    """First episodes and all episodes, both from one stored table.
+
+    Stored episodes are small, so they are dealt by person into as many partitions as the fills had.
+    """
+    built = ep.build_episodes(_daily(spark, data_dir), grace_days)
+    stored = store.publish(built, scratch_path(spark, "episodes"))
+    episodes = stored.repartition(ep.partitions_for(built), "person_id")
     return _first(episodes), episodes
 
 
@@ -72,7 +80,7 @@ def carryover_episodes(spark: SparkSession, data_dir: str, grace_days: int = 90)
 def median_persistence_limits(spark: SparkSession, data_dir: str, grace_days: int = 90, resamples: int = 1000,
                               seed: int = 123) -> DataFrame:
     """Bootstrap limits for each drug's median persistence and for the difference between the drugs."""
-    first, _ = _first_and_all(spark, data_dir, grace_days)
+    first = _first(ep.build_episodes(_daily(spark, data_dir), grace_days))
     return resampling.median_limits(first, resamples=resamples, seed=seed)
 
 

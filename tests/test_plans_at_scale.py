@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from rxpersist.operators import episodes
-from rxpersist.plans import jobs
+from rxpersist.plans import jobs, outcomes
 from rxpersist.sources.schemas import DISPENSINGS, PATIENTS
 
 
@@ -32,6 +32,13 @@ def test_curves_and_tests_read_the_stored_event_table(spark, study_dir, job):
     assert not [f for f in result.inputFiles() if "dispensings" in f]
 
 
+@pytest.mark.parametrize("job", [outcomes.treatment_states_by_month, outcomes.treatment_restarts])
+def test_first_and_all_episodes_come_from_one_stored_table(spark, study_dir, job):
+    result = job(spark, study_dir)
+    assert result.count() > 0
+    assert not [f for f in result.inputFiles() if "dispensings" in f]
+
+
 def test_histories_stay_in_all_partitions(spark, study_dir):
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     current = jobs.current_fills(spark, study_dir)
