@@ -38,7 +38,7 @@ CURVE_COLUMNS = ["grouping", *jobs.CURVE_OUT]
 def load_lines(lines: DataFrame, root: str) -> DataFrame:
     """Parse extract lines into the stored table; a line sent again replaces its earlier row."""
     ledger.upsert(ig.classify_lines(ig.one_per_line(lines)), f"{root}/extract_lines", LINE_KEY)
-    return ledger.current(lines.sparkSession, f"{root}/extract_lines", LINE_KEY)
+    return ledger.current(lines.sparkSession, f"{root}/extract_lines", LINE_KEY, distinct=True)
 
 
 def load_fills(dispensings: DataFrame, lines: DataFrame, root: str) -> DataFrame:
@@ -49,7 +49,7 @@ def load_fills(dispensings: DataFrame, lines: DataFrame, root: str) -> DataFrame
     table with their ``reason``, as quarantine.
     """
     spark, path = dispensings.sparkSession, f"{root}/fills"
-    rows, stored = dispensings.select(*fl.FILL_COLUMNS), ledger.current(spark, path, ["dispensing_id"])
+    rows, stored = dispensings.select(*fl.FILL_COLUMNS), ledger.current(spark, path, ["dispensing_id"], distinct=True)
     if stored is not None:
         rows = rows.unionByName(stored.where("origin = 'record'").select(*fl.FILL_COLUMNS))
     records = fl.dispensing_versions(rows).withColumn("origin", F.lit("record"))
@@ -59,7 +59,7 @@ def load_fills(dispensings: DataFrame, lines: DataFrame, root: str) -> DataFrame
     extra = last.join(records, "dispensing_id", "left_anti").select(
         "dispensing_id", "fill.*", F.lit(None).cast("string").alias("reason"), F.lit("extract").alias("origin"))
     ledger.replace(records.unionByName(extra), path, ["dispensing_id"])
-    return ledger.current(spark, path, ["dispensing_id"])
+    return ledger.current(spark, path, ["dispensing_id"], distinct=True)
 
 
 def load_registry(patients: DataFrame, updates: DataFrame, root: str) -> DataFrame:

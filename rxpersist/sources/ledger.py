@@ -52,16 +52,20 @@ def append(rows: DataFrame, root: str) -> int:
     return number
 
 
-def current(spark: SparkSession, root: str, key: Sequence[str], through: int | None = None) -> DataFrame | None:
+def current(spark: SparkSession, root: str, key: Sequence[str], through: int | None = None,
+            distinct: bool = False) -> DataFrame | None:
     """The keyed table: the last row of every key that isn't gone, with the ``load`` that brought it.
 
     The last row is picked by an aggregation with a partial step, so a key that changed in very
-    many loads is reduced before the shuffle.
+    many loads is reduced before the shuffle.  ``distinct`` says that no load has a key twice; a
+    table with a single load is then read as it is.
     """
     rows = read(spark, root, through)
     if rows is None:
         return None
     values = [c for c in rows.columns if c not in (*key, "load", "gone")]
+    if distinct and sum(through is None or n <= through for n in loads(spark, root)) == 1:
+        return rows.where(~F.col("gone")).select(*key, *values, "load")
     last = rows.groupBy(*key).agg(F.max_by(F.struct("load", "gone", *values), "load").alias("row"))
     return last.where(~F.col("row.gone")).select(*key, *[F.col(f"row.{c}").alias(c) for c in (*values, "load")])
 

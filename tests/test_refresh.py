@@ -30,6 +30,16 @@ def test_ledger_keeps_only_changes(spark, tmp_path):
     assert_same_rows(spark_rows(ledger.current(spark, root, key, through=1)), [(1, "a", None, 1), (2, None, 0.5, 1), (3, "c", 1.0, 1)])
 
 
+def test_a_table_with_one_load_is_read_without_a_shuffle(spark, tmp_path):
+    root, rows = str(tmp_path / "t"), spark.range(3).select(F.col("id"), F.lit("x").alias("x"))
+    ledger.replace(rows, root, ["id"])
+    table = ledger.current(spark, root, ["id"], distinct=True)
+    assert table.count() == 3 and "Exchange" not in table._jdf.queryExecution().toString()
+    ledger.replace(rows.where("id > 0"), root, ["id"])
+    assert spark_rows(ledger.current(spark, root, ["id"], distinct=True).select("id").orderBy("id")) == [(1,), (2,)]
+    assert ledger.current(spark, root, ["id"], through=1, distinct=True).count() == 3
+
+
 def test_an_incomplete_load_is_ignored_and_kept_aside(spark, tmp_path):
     root, rows = str(tmp_path / "t"), spark.range(3).select(F.col("id"), F.lit("x").alias("x"))
     ledger.replace(rows, root, ["id"])
