@@ -138,8 +138,11 @@ def log_fill_changes(dispensings: DataFrame, root: str) -> DataFrame:
     if done is not None:
         changed = changed.where(F.col("load_date") > F.lit(done))
     entries = changed.select("load_date", "dispensing_id", change.alias("change"), F.coalesce("fill", "old").alias("fill"))
-    # Files of neighbouring days, so that readers of recent days skip the rest.
-    ledger.append(entries.select("load_date", "dispensing_id", "change", "fill.*").repartitionByRange("load_date", "dispensing_id"), root)
+    entries = entries.select("load_date", "dispensing_id", "change", "fill.*")
+    # Readers of recent days skip the rest: a first load is large, so each of its files is ordered by day
+    # where it is; later ones are gathered into few files of neighbouring days.
+    order = entries.sortWithinPartitions if done is None else entries.repartitionByRange
+    ledger.append(order("load_date", "dispensing_id"), root)
     return ledger.read(spark, root).select(*LOG_COLUMNS)
 
 

@@ -109,6 +109,16 @@ def test_change_log_day_by_day_equals_one_pass(spark, odd_dir, small_dir, tmp_pa
     assert_same_rows(spark_rows(odd), duckdb_rows(outcomes_sql.FILL_CHANGE_LOG_SQL, odd_dir, refresh.LOG_COLUMNS))
 
 
+def test_a_first_log_is_shuffled_once(spark, small_dir, tmp_path, monkeypatch):
+    plans, append = [], ledger.append
+    monkeypatch.setattr(ledger, "append", lambda rows, root: plans.append(rows._jdf.queryExecution().executedPlan().toString()) or append(rows, root))
+    raw, root = read_table(spark, small_dir, "dispensings"), str(tmp_path / "log")
+    refresh.log_fill_changes(raw.where("recorded_at < '2023-01-01'"), root)
+    refresh.log_fill_changes(raw, root)
+    assert plans[0].count("Exchange") == 1
+    assert "rangepartitioning" in plans[1]
+
+
 def test_applying_the_log_gives_the_current_fills(spark, small_dir):
     last = refresh.fill_change_log(spark, small_dir).groupBy("dispensing_id").agg(
         F.max_by(F.struct("change", "person_id", "num_pack", "recorded_at"), "load_date").alias("r")).where("r.change <> 'removed'")
